@@ -1,0 +1,216 @@
+"""Parquet tables that can be reloaded safely.
+
+* ``replace_days`` replaces the stored rows of a range of business days and
+  nothing else. The batch is first written to a scratch folder under the
+  shared checkpoint location and its keys are checked there, so a failed or
+  refused batch never touches stored days; the swap then uses Spark's dynamic
+  partition overwrite, which only publishes at job commit. Days of the range
+  that produced no rows are cleared.
+* ``refresh`` replaces a table whole.
+* ``SnapshotStore`` keeps a dimension as numbered immutable snapshots; a
+  writer adds a new one, readers take the newest complete one. It is how the
+  channel dimension is rewritten without ever overwriting what the plan reads.
+* ``CommitLog`` records the days a multi-day load has committed.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType, TimestampType
+
+from tillstar import schemas
+from tillstar.session import scratch_root
+
+
+# ---- file system access through Spark's Hadoop configuration ---------------------
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath))
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()]
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this process created in the same run."""
+    fs, jpath = _fs(spark, path)
+    if fs.exists(jpath):
+        fs.delete(jpath, True)
+
+
+# ---- partitioned tables ------------------------------------------------------------
+
+def read_partitioned(spark: SparkSession, path: str, contract: StructType,
+                     partition_fields: list[StructField]) -> DataFrame:
+    """Read a partitioned table with its declared schema; an absent table is empty."""
+    names = {f.name for f in partition_fields}
+    schema = StructType([f for f in contract.fields if f.name not in names] + partition_fields)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema).select(*[f.name for f in contract.fields])
+    df = spark.read.schema(schema).option("basePath", path).parquet(path)
+    return df.select(*[f.name for f in contract.fields])
+
+
+def _partition_path(root: str, values: list[tuple[str, object]]) -> str:
+    parts = "/".join(f"{k}={v.isoformat() if isinstance(v, dt.date) else v}" for k, v in values)
+    return f"{root.rstrip('/')}/{parts}"
+
+
+def replace_days(spark: SparkSession, batch: DataFrame, path: str, contract: StructType, *,
+                 day_col: str, start: dt.date, end: dt.date, keys: tuple[str, ...],
+                 partition_by: tuple[tuple[str, object], ...] = (),
+                 sort_by: tuple[str, ...] = ()) -> int:
+    """Replace the stored days ``start``..``end`` of the table at ``path`` with ``batch``.
+
+    ``partition_by`` lists extra leading partition columns as (name,
+    expression over the day) pairs, for example a month key, so the layout is
+    ``<month>/<day>``. Rows inside each file are sorted by ``sort_by``.
+    Returns the number of days that received rows.
+
+    The batch is refused (and nothing stored changes) when a key repeats, is
+    NULL, or is already stored on a day outside the range.
+    """
+    extra = [(name, expr) for name, expr in partition_by]
+    part_cols = [name for name, _ in extra] + [day_col]
+    scratch = scratch_root(spark, "batch")
+    try:
+        staged = batch.select(*[F.col(f.name) for f in contract.fields],
+                              *[expr.alias(name) for name, expr in extra])
+        staged.write.mode("errorifexists").partitionBy(*part_cols).parquet(scratch)
+        part_fields = [StructField(name, IntegerType(), True) for name, _ in extra] + [
+            StructField(day_col, DateType(), True)]
+        contract_wo_day = StructType([f for f in contract.fields if f.name != day_col])
+        schema = StructType(contract_wo_day.fields + part_fields)
+        written = spark.read.schema(schema).parquet(scratch)
+        written = written.where((F.col(day_col) >= F.lit(start)) & (F.col(day_col) <= F.lit(end)))
+
+        schemas.require_unique_keys(written, keys, f"batch for {path}")
+        if path_exists(spark, path):
+            stored = spark.read.schema(schema).option("basePath", path).parquet(path)
+        else:
+            stored = spark.createDataFrame([], schema)
+        kept = stored.where((F.col(day_col) < F.lit(start)) | (F.col(day_col) > F.lit(end))).select(*keys)
+        clash = kept.join(written.select(*keys), list(keys), "left_semi").limit(5).collect()
+        if clash:
+            raise schemas.KeyViolationError(
+                f"batch for {path}: keys already stored on other days: {[tuple(r) for r in clash]}")
+
+        new_days = {r[0] for r in written.select(day_col).distinct().collect()}
+        # Stored partitions of the range that the batch leaves empty; listed
+        # before the overwrite, which changes the files under ``stored``.
+        in_range = stored.where((F.col(day_col) >= F.lit(start)) & (F.col(day_col) <= F.lit(end)))
+        stale = [r for r in in_range.select(*part_cols).distinct().collect() if r[day_col] not in new_days]
+        out = written
+        if sort_by:
+            out = out.sortWithinPartitions(*part_cols, *sort_by)
+        if new_days:
+            (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(*part_cols).parquet(path))
+        _clear_partitions(spark, path, stale, part_cols, schema)
+        return len(new_days)
+    finally:
+        remove_own(spark, scratch)
+
+
+def _clear_partitions(spark, path, stale, part_cols, schema) -> None:
+    """Empty the given stored partitions (days of the range that produced no rows)."""
+    if not stale:
+        return
+    data_fields = [f for f in schema.fields if f.name not in part_cols]
+    empty = spark.createDataFrame([], StructType(data_fields))
+    for r in stale:
+        target = _partition_path(path, [(c, r[c]) for c in part_cols])
+        # A static overwrite of the day's own folder with no rows clears it.
+        empty.write.mode("overwrite").parquet(target)
+
+
+def refresh(df: DataFrame, path: str, sort_by: tuple[str, ...] = ()) -> None:
+    """Replace the whole table at ``path``. ``df`` must not read ``path`` itself."""
+    out = df.sortWithinPartitions(*sort_by) if sort_by else df
+    out.write.mode("overwrite").parquet(path)
+
+
+# ---- snapshot store ----------------------------------------------------------------
+
+_SNAPSHOT = re.compile(r"^v(\d{8})_(\d{8}|none)$")
+
+
+class SnapshotStore:
+    """Numbered immutable snapshots of a small table under ``root``.
+
+    Each snapshot folder is named ``v<sequence>_<loaded-through day>``; only
+    folders whose write committed (Spark's ``_SUCCESS`` marker) count.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, contract: StructType):
+        self.spark, self.root, self.contract = spark, root.rstrip("/"), contract
+
+    def _snapshots(self) -> list[tuple[int, dt.date | None, str]]:
+        found = []
+        for name in list_dirs(self.spark, self.root):
+            m = _SNAPSHOT.match(name)
+            if not m:
+                continue
+            full = f"{self.root}/{name}"
+            if not path_exists(self.spark, f"{full}/_SUCCESS"):
+                continue
+            through = None if m.group(2) == "none" else dt.datetime.strptime(m.group(2), "%Y%m%d").date()
+            found.append((int(m.group(1)), through, full))
+        return sorted(found)
+
+    def latest(self) -> tuple[DataFrame, dt.date | None] | None:
+        snaps = self._snapshots()
+        if not snaps:
+            return None
+        _, through, full = snaps[-1]
+        return self.spark.read.schema(self.contract).parquet(full), through
+
+    def write(self, df: DataFrame, through: dt.date | None, sort_by: tuple[str, ...] = ()) -> str:
+        snaps = self._snapshots()
+        seq = (snaps[-1][0] + 1) if snaps else 1
+        tag = through.strftime("%Y%m%d") if through else "none"
+        target = f"{self.root}/v{seq:08d}_{tag}"
+        out = df.coalesce(1) if sort_by == () else df.coalesce(1).sortWithinPartitions(*sort_by)
+        out.write.mode("errorifexists").parquet(target)
+        return target
+
+
+# ---- commit log --------------------------------------------------------------------
+
+COMMITS = StructType([
+    StructField("first_day", DateType(), False),
+    StructField("last_day", DateType(), False),
+    StructField("committed_at", TimestampType(), False),
+])
+
+
+class CommitLog:
+    """Append-only record of the day ranges a load has committed."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def committed_through(self) -> dt.date | None:
+        if not path_exists(self.spark, self.root):
+            return None
+        row = self.spark.read.schema(COMMITS).parquet(self.root).agg(F.max("last_day")).collect()[0]
+        return row[0]
+
+    def record(self, first_day: dt.date, last_day: dt.date) -> None:
+        row = [(first_day, last_day, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+        self.spark.createDataFrame(row, COMMITS).coalesce(1).write.mode("append").parquet(self.root)

@@ -10,7 +10,7 @@ from tillstar.plans.common import CALENDAR_END, CALENDAR_START, DEFAULT_LOAD_TS,
 from tillstar.sources.tables import Sources
 
 
-def staged_lines(spark: SparkSession, source_dir: str) -> tuple[Sources, DataFrame]:
+def staged_frame(spark: SparkSession, source_dir: str) -> tuple[Sources, DataFrame]:
     s = Sources(spark, source_dir)
     return s, staging.sales_transactions(s.order_headers(), s.order_lines(), s.products(), s.channels(),
                                          load_ts=DEFAULT_LOAD_TS)
@@ -18,67 +18,67 @@ def staged_lines(spark: SparkSession, source_dir: str) -> tuple[Sources, DataFra
 
 def daily_channel_profit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines, units, net amount, cost and profit per day and channel."""
-    return reports.daily_channel_profit(staged_lines(spark, source_dir)[1])
+    return reports.daily_channel_profit(staged_frame(spark, source_dir)[1])
 
 
 def store_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders, lines, net sales and profit per day and store."""
-    return reports.store_daily_sales(staged_lines(spark, source_dir)[1])
+    return reports.store_daily_sales(staged_frame(spark, source_dir)[1])
 
 
 def employee_monthly_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     """Employees ranked by net sales within each month."""
-    return reports.employee_monthly_ranking(staged_lines(spark, source_dir)[1])
+    return reports.employee_monthly_ranking(staged_frame(spark, source_dir)[1])
 
 
 def monthly_category_profit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Net amount, cost, profit and margin per month and category."""
-    s, staged = staged_lines(spark, source_dir)
+    s, staged = staged_frame(spark, source_dir)
     return reports.monthly_category_profit(staged, s.products())
 
 
 def top_products_by_profit(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five most profitable products per month and category."""
-    s, staged = staged_lines(spark, source_dir)
+    s, staged = staged_frame(spark, source_dir)
     return reports.top_products_by_profit(staged, s.products())
 
 
 def discount_depth_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gross sales, discounts and discount depth per month and channel."""
-    return reports.discount_depth_by_channel(staged_lines(spark, source_dir)[1])
+    return reports.discount_depth_by_channel(staged_frame(spark, source_dir)[1])
 
 
 def negative_margin_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines sold below cost with the list price."""
-    s, staged = staged_lines(spark, source_dir)
+    s, staged = staged_frame(spark, source_dir)
     return reports.negative_margin_lines(staged, s.products())
 
 
 def returns_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units sold and returned per product."""
-    return reports.returns_by_product(staged_lines(spark, source_dir)[1])
+    return reports.returns_by_product(staged_frame(spark, source_dir)[1])
 
 
 def product_sales_lifespan(spark: SparkSession, source_dir: str) -> DataFrame:
     """First and last sale, selling days and units per product."""
-    s, staged = staged_lines(spark, source_dir)
+    s, staged = staged_frame(spark, source_dir)
     return reports.product_sales_lifespan(staged, s.products())
 
 
 def calendar_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Net sales per month, quarter, year and overall."""
-    return reports.calendar_rollup(staged_lines(spark, source_dir)[1])
+    return reports.calendar_rollup(staged_frame(spark, source_dir)[1])
 
 
 def category_channel_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Net sales for every category and channel combination with subtotals."""
-    s, staged = staged_lines(spark, source_dir)
+    s, staged = staged_frame(spark, source_dir)
     return reports.category_channel_cube(staged, s.products())
 
 
 def product_channel_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Net sales per product, one column per channel."""
-    return reports.product_channel_pivot(staged_lines(spark, source_dir)[1])
+    return reports.product_channel_pivot(staged_frame(spark, source_dir)[1])
 
 
 def _span(staged: DataFrame):
@@ -88,7 +88,7 @@ def _span(staged: DataFrame):
 
 def weekend_weekday_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Average daily net sales on weekend days and weekdays per year."""
-    _, staged = staged_lines(spark, source_dir)
+    _, staged = staged_frame(spark, source_dir)
     start, end = _span(staged)
     cal = dimensions.date_dimension(spark, CALENDAR_START, CALENDAR_END)
     return reports.weekend_weekday_sales(staged, cal, start, end)
@@ -96,7 +96,7 @@ def weekend_weekday_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_week_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Net sales per year and ISO week of the date dimension."""
-    _, staged = staged_lines(spark, source_dir)
+    _, staged = staged_frame(spark, source_dir)
     return reports.dim_week_sales(staged, dimensions.date_dimension(spark, CALENDAR_START, CALENDAR_END))
 
 

@@ -136,7 +136,7 @@ def snapshot_changes(snapshots: DataFrame) -> DataFrame:
                         *[F.col(c).alias(f"p_{c}") for c in SNAPSHOT_COLUMNS], F.lit(True).alias("_prev"))
     first_day = snaps.agg(F.min("snapshot_date")).collect()[0][0]
     days = snaps.select(F.col("snapshot_date").alias("day")).distinct().where(F.col("day") > F.lit(first_day))
-    both = cur.join(prev, ["channel_id", "day"], "full_outer").join(bounded_broadcast(days), "day")
+    both = cur.join(prev, ["channel_id", "day"], "full_outer").join(bounded_broadcast(days, estimate=True), "day")
     changes = [F.when(F.col("_cur") & F.col("_prev").isNull(), F.lit("appeared")),
                F.when(F.col("_prev") & F.col("_cur").isNull(), F.lit("disappeared"))]
     for c in SNAPSHOT_COLUMNS:

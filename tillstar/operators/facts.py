@@ -33,9 +33,9 @@ def open_channel_keys(dim_channel: DataFrame, staged: DataFrame) -> DataFrame:
     unknown = (open_versions.where(F.col("_cid") == UNKNOWN_CHANNEL_ID)
                .groupBy().agg(F.max("_ckey").alias("_ukey"))
                .withColumn("_one", F.lit(1)))
-    lookup = bounded_broadcast(open_versions)
+    lookup = bounded_broadcast(open_versions, estimate=True)
     out = staged.join(lookup, staged["channel_id"] == lookup["_cid"], "left")
-    out = out.withColumn("_one", F.lit(1)).join(bounded_broadcast(unknown, 1), "_one", "left")
+    out = out.withColumn("_one", F.lit(1)).join(bounded_broadcast(unknown, 1, estimate=True), "_one", "left")
     return (out.withColumn("channel_key", F.coalesce("_ckey", "_ukey", F.lit(ZERO_UUID)))
             .drop("_cid", "_ckey", "_ukey", "_one"))
 

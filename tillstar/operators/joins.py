@@ -6,17 +6,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Dimension-sized frames (channels, open channel versions, per-day version
-# maps) stay far below this; anything larger is left to the planner, which
+# maps) stay far below these; anything larger is left to the planner, which
 # picks a shuffle join and lets adaptive execution split skewed partitions.
 DEFAULT_BROADCAST_ROWS = 200_000
+DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of the optimised plan, without running a job.
 
-    The check reads at most ``max_rows + 1`` rows, so it is cheap for the small
-    frames it is meant for. Beyond the bound the frame is returned unmarked.
+    For scans, filters, projections and aggregates the estimate never falls
+    below the real size (it starts from file sizes and only shrinks through
+    known column widths). It is not a bound for plans that multiply rows
+    (explode, joins), which is why ``bounded_broadcast`` counts those.
     """
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    except Exception:
+        return None
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, *, estimate: bool = False,
+                      max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only when its size is proven small.
+
+    With ``estimate`` (for plans that cannot multiply rows) the proof is
+    Catalyst's size estimate, which costs no job. Otherwise the rows are
+    counted, reading at most ``max_rows + 1`` of them. Beyond the bound the
+    frame is returned unmarked and the planner chooses the join.
+    """
+    if estimate:
+        size = estimated_bytes(df)
+        if size is not None:
+            return F.broadcast(df) if size <= max_bytes else df
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

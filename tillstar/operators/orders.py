@@ -72,7 +72,7 @@ def distinct_lines(lines: DataFrame, columns: list[str] | tuple[str, ...] | None
 
 def channel_lookup(channels: DataFrame) -> DataFrame:
     """Channel attributes keyed by id, small enough to broadcast (size-checked)."""
-    return bounded_broadcast(channels.select(
+    return bounded_broadcast(estimate=True, df=channels.select(
         F.col("channel_id").alias("_ch_id"),
         F.col("channel_name").alias("_ch_name"),
         F.col("type").alias("_ch_type"),

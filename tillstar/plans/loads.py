@@ -94,7 +94,8 @@ def fact_unknown_member_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     dim = dim.where(~((F.col("channel_id") == 1) & F.col("to_date").isNull()))
     staged, fact = _day_fact(s, DEFAULT_DAY, dim)
     opened = bounded_broadcast(dim.where(F.col("to_date").isNull())
-                               .select(F.col("channel_key").alias("_k"), F.col("channel_id").alias("_kid")))
+                               .select(F.col("channel_key").alias("_k"), F.col("channel_id").alias("_kid")),
+                               estimate=True)
     out = (fact.select("order_id", "order_item_id", "channel_key")
            .join(staged.select("order_id", "order_item_id", "channel_id"), ["order_id", "order_item_id"])
            .join(opened, F.col("channel_key") == F.col("_k"), "left"))
@@ -120,7 +121,7 @@ def daily_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
     load_range(spark, source_dir, wh.root, DEFAULT_DAY, DEFAULT_DAY, load_ts=DEFAULT_LOAD_TS, reload=True)
     joined = facts_with_dimensions(wh, DEFAULT_DAY, DEFAULT_DAY)
     cal = wh.dim_date().select(F.col("date_key").alias("_dk"), "year", "week_of_year")
-    out = joined.join(bounded_broadcast(cal), joined["date_key"] == F.col("_dk"), "left")
+    out = joined.join(bounded_broadcast(cal, estimate=True), joined["date_key"] == F.col("_dk"), "left")
     return out.select("order_id", "order_item_id", "channel_id", "channel_from_date", "product_id",
                       "year", "week_of_year", "amount", "profit_amount")
 
@@ -330,3 +331,77 @@ SELECT b.channel_id, b.channel_from_date AS from_date, d.to_date, count(*) AS li
 FROM b JOIN dim d ON d.channel_id = b.channel_id AND d.from_date = b.channel_from_date
 GROUP BY 1, 2, 3
 """
+
+
+# ---- stored dimension maintenance and layout -------------------------------------------------
+
+RERUN_FIRST = dt.date(2024, 1, 1)
+RERUN_LAST = dt.date(2024, 1, 7)
+LAYOUT_START = dt.date(2025, 1, 1)
+LAYOUT_END = dt.date(2025, 3, 31)
+
+
+def dim_channel_rerun_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A week of stored daily channel merges with the last day run twice, read back."""
+    from tillstar.plans.warehouse import merge_day
+    wh = Warehouse(spark, scratch_root(spark, "warehouse"))
+    day = RERUN_FIRST
+    while day <= RERUN_LAST:
+        merge_day(spark, source_dir, wh.root, day)
+        day += dt.timedelta(days=1)
+    merge_day(spark, source_dir, wh.root, RERUN_LAST)
+    dim, _ = wh.dim_channel()
+    return dim.select("channel_key", "channel_id", "channel_name", "channel_type", "commission_rate",
+                      "monthly_fixed_cost", "customer_acquisition_cost", "from_date", "to_date")
+
+
+def fact_layout_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per stored (month, day) partition of a quarter of loaded facts."""
+    wh = backfilled(spark, source_dir, LAYOUT_START, LAYOUT_END)
+    fact = wh.fact_sales(with_month=True)
+    return (day_slice(fact, "order_date", LAYOUT_START, LAYOUT_END)
+            .groupBy("order_month", "order_date").agg(F.count(F.lit(1)).alias("rows")))
+
+
+def _merges_sql(last: str) -> str:
+    return history_sql(_perf_days_sql(), "DATE '2024-01-01'", last)
+
+
+# Seven daily merges give the history of the seven days from the channels that sold each day.
+DIM_CHANNEL_RERUN_LATEST_SQL = f"""
+SELECT channel_key, channel_id, channel_name, channel_type, commission_rate, monthly_fixed_cost,
+  customer_acquisition_cost, from_date, to_date
+FROM ({_merges_sql("DATE '2024-01-07'")})
+"""
+
+FACT_LAYOUT_BY_MONTH_SQL = f"""
+SELECT CAST(year(order_date) * 100 + month(order_date) AS INTEGER) AS order_month, order_date, count(*) AS rows
+FROM ({_staged_day_sql("order_date")}) WHERE order_date BETWEEN DATE '2025-01-01' AND DATE '2025-03-31'
+GROUP BY 1, 2
+"""
+
+DIM_DATE_SQL = """
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, d AS full_date,
+  CAST(dayofweek(d) + 1 AS INTEGER) AS day_of_week, strftime(d, '%a') AS day_name,
+  CAST(weekofyear(d) AS INTEGER) AS week_of_year, CAST(month(d) AS INTEGER) AS month,
+  strftime(d, '%b') AS month_name, CAST(quarter(d) AS INTEGER) AS quarter, CAST(year(d) AS INTEGER) AS year,
+  CASE WHEN dayofweek(d) IN (0, 6) THEN 1 ELSE 0 END AS is_weekend
+FROM (SELECT CAST(g AS DATE) AS d FROM generate_series(
+  make_date(year((SELECT min(order_date) FROM order_headers)), 1, 1),
+  make_date(year((SELECT max(order_date) FROM order_headers)), 12, 31), INTERVAL 1 DAY) t(g))
+"""
+
+# A correct history has no violations; the checks restated in SQL.
+DIM_CHANNEL_INTEGRITY_SQL = f"""
+WITH d AS ({DIM_CHANNEL_HISTORY_SQL})
+SELECT DISTINCT * FROM (
+  SELECT 'many_open' AS "check", channel_id, max(from_date) AS from_date FROM d WHERE to_date IS NULL
+    GROUP BY channel_id HAVING count(*) > 1
+  UNION ALL SELECT 'inverted', channel_id, from_date FROM d WHERE to_date < from_date
+  UNION ALL SELECT 'overlap', a.channel_id, a.from_date FROM d a JOIN d b ON a.channel_id = b.channel_id
+    AND (b.from_date < a.from_date OR (b.from_date = a.from_date AND b.channel_key < a.channel_key))
+    AND COALESCE(b.to_date, DATE '9999-12-31') >= a.from_date
+  UNION ALL SELECT 'dup_key', channel_id, from_date FROM (
+    SELECT *, row_number() OVER (PARTITION BY channel_key ORDER BY from_date, channel_id) AS r FROM d)
+    WHERE r > 1)
+"""

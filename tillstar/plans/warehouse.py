@@ -99,6 +99,13 @@ class Warehouse:
 
 # ---- the individual loads ---------------------------------------------------------
 
+def require_valid_history(dimension: DataFrame) -> None:
+    """Refuse to publish a channel dimension with broken type 2 history."""
+    problems = dimensions.scd2_violations(dimension).limit(5).collect()
+    if problems:
+        raise ValueError(f"channel history is broken, not published: {[tuple(r) for r in problems]}")
+
+
 def load_staging(sources: Sources, wh: Warehouse, start: dt.date, end: dt.date,
                  load_ts: dt.datetime | None = None, headers: DataFrame | None = None) -> None:
     """Replace the days ``start``..``end`` of both staging tables."""
@@ -126,10 +133,7 @@ def load_dim_channel(sources: Sources, wh: Warehouse, start: dt.date, end: dt.da
     perf = day_slice(wh.channel_performance(), "order_date", start, end)
     daily = dimensions.channel_days_from_performance(perf)
     history = dimensions.scd2_history(stored, daily, start, end)
-    problems = dimensions.scd2_violations(history).limit(5).collect()
-    if problems:
-        raise ValueError(f"channel history is broken, not published: {[tuple(r) for r in problems]}")
-    wh.dim_channel_store.write(history, end, sort_by=("channel_id", "from_date"))
+    wh.dim_channel_store.write(history, end, sort_by=("channel_id", "from_date"), check=require_valid_history)
 
 
 def load_dim_product(sources: Sources, wh: Warehouse) -> None:
@@ -205,6 +209,25 @@ def facts_with_dimensions(wh: Warehouse, start: dt.date, end: dt.date) -> DataFr
     ch = dim_channel.select(F.col("channel_key").alias("_ck"), F.col("channel_id"),
                             F.col("from_date").alias("channel_from_date"))
     pr = wh.dim_product().select(F.col("product_key").alias("_pk"), "product_id")
-    out = fact.join(bounded_broadcast(ch), fact["channel_key"] == F.col("_ck"), "left")
+    out = fact.join(bounded_broadcast(ch, estimate=True), fact["channel_key"] == F.col("_ck"), "left")
     out = out.join(pr, out["product_key"] == F.col("_pk"), "left")
     return out.drop("_ck", "_pk")
+
+
+def merge_day(spark: SparkSession, source_dir: str, warehouse_root: str, day) -> None:
+    """Merge the channels that sold on ``day`` into the stored channel dimension.
+
+    The merge reads the newest stored snapshot (the extract's
+    ``channel_versions`` before the first merge) and writes a new one. A rerun
+    of a day already merged first rewinds the dimension to the day before.
+    """
+    day = parse_day(day)
+    sources = Sources(spark, source_dir)
+    wh = Warehouse(spark, warehouse_root)
+    stored, through = wh.dim_channel(sources)
+    if through is not None and day <= through:
+        stored = dimensions.rewind(stored, day)
+    perf = staging.channel_performance(sources.order_headers(), sources.channels(), day, day)
+    incoming = dimensions.channel_days_from_performance(perf).drop("day")
+    merged = dimensions.scd2_merge(stored, incoming, day)
+    wh.dim_channel_store.write(merged, day, sort_by=("channel_id", "from_date"), check=require_valid_history)

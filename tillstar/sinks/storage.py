@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -180,14 +181,32 @@ class SnapshotStore:
         _, through, full = snaps[-1]
         return self.spark.read.schema(self.contract).parquet(full), through
 
-    def write(self, df: DataFrame, through: dt.date | None, sort_by: tuple[str, ...] = ()) -> str:
-        snaps = self._snapshots()
-        seq = (snaps[-1][0] + 1) if snaps else 1
-        tag = through.strftime("%Y%m%d") if through else "none"
-        target = f"{self.root}/v{seq:08d}_{tag}"
-        out = df.coalesce(1) if sort_by == () else df.coalesce(1).sortWithinPartitions(*sort_by)
-        out.write.mode("errorifexists").parquet(target)
-        return target
+    def write(self, df: DataFrame, through: dt.date | None, sort_by: tuple[str, ...] = (),
+              check=None) -> str:
+        """Write ``df`` as the next snapshot, loaded through ``through``.
+
+        The rows are written once to a pending folder; ``check`` (a function
+        of the written frame) may refuse them by raising, in which case no
+        snapshot is published. Publishing is one directory rename, so readers
+        see either the previous snapshot or the whole new one.
+        """
+        pending = f"{self.root}/_pending-{uuid.uuid4().hex[:12]}"
+        out = df.coalesce(1) if not sort_by else df.coalesce(1).sortWithinPartitions(*sort_by)
+        out.write.mode("errorifexists").parquet(pending)
+        try:
+            if check is not None:
+                check(self.spark.read.schema(self.contract).parquet(pending))
+            snaps = self._snapshots()
+            seq = (snaps[-1][0] + 1) if snaps else 1
+            tag = through.strftime("%Y%m%d") if through else "none"
+            target = f"{self.root}/v{seq:08d}_{tag}"
+            fs, src = _fs(self.spark, pending)
+            if not fs.rename(src, _fs(self.spark, target)[1]):
+                raise RuntimeError(f"could not publish snapshot {target}")
+            return target
+        except Exception:
+            remove_own(self.spark, pending)
+            raise
 
 
 # ---- commit log --------------------------------------------------------------------

@@ -111,3 +111,22 @@ def distinct_ids(staged: DataFrame) -> DataFrame:
         F.struct(F.lit("order_item").alias("id_kind"), F.col("order_item_id").alias("id")),
     )
     return staged.select(F.explode(kinds).alias("_k")).select("_k.id_kind", "_k.id").distinct()
+
+
+def key_kinds(fact: DataFrame, staged: DataFrame, dim_channel: DataFrame) -> DataFrame:
+    """How each fact row's channel key was found: its own channel, the unknown member or none.
+
+    ``own`` when the key is the open version of the line's channel,
+    ``unknown_member`` when it is the open version of channel 0, ``zero``
+    for the all-zero key.
+    """
+    opened = bounded_broadcast(
+        dim_channel.where(F.col("to_date").isNull()).groupBy(F.col("channel_key").alias("_k"))
+        .agg(F.max("channel_id").alias("_kid")), estimate=True)
+    out = (fact.select("order_id", "order_item_id", "channel_key")
+           .join(staged.select("order_id", "order_item_id", "channel_id"), ["order_id", "order_item_id"])
+           .join(opened, F.col("channel_key") == F.col("_k"), "left"))
+    kind = (F.when(F.col("channel_key") == F.lit(ZERO_UUID), "zero")
+            .when(F.col("_kid") == F.col("channel_id"), "own")
+            .when(F.col("_kid") == UNKNOWN_CHANNEL_ID, "unknown_member"))
+    return out.select("order_id", "order_item_id", "channel_id", kind.alias("key_kind"))

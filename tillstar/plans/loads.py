@@ -73,7 +73,8 @@ def dim_channel_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---- facts ---------------------------------------------------------------------------
 
-def _day_fact(s: Sources, day: dt.date, dim_channel: DataFrame) -> tuple[DataFrame, DataFrame]:
+def day_fact(s: Sources, day: dt.date, dim_channel: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Staged lines of ``day`` and their fact rows against ``dim_channel``."""
     staged = staging.sales_transactions(s.order_headers(), s.order_lines(), s.products(), s.channels(),
                                         day, day, DEFAULT_LOAD_TS)
     dim_product = dimensions.product_dimension(s.products())
@@ -83,28 +84,10 @@ def _day_fact(s: Sources, day: dt.date, dim_channel: DataFrame) -> tuple[DataFra
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """One day of the sales fact against the dimensions as loaded for that day."""
     s = Sources(spark, source_dir)
-    _, fact = _day_fact(s, DEFAULT_DAY, merged_channel_dimension(s, DEFAULT_DAY))
+    _, fact = day_fact(s, DEFAULT_DAY, merged_channel_dimension(s, DEFAULT_DAY))
     return fact
 
 
-def fact_unknown_member_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fact rows of a day loaded against a dimension that lost channel 1's open version."""
-    s = Sources(spark, source_dir)
-    dim = merged_channel_dimension(s, DEFAULT_DAY)
-    dim = dim.where(~((F.col("channel_id") == 1) & F.col("to_date").isNull()))
-    staged, fact = _day_fact(s, DEFAULT_DAY, dim)
-    opened = bounded_broadcast(dim.where(F.col("to_date").isNull())
-                               .select(F.col("channel_key").alias("_k"), F.col("channel_id").alias("_kid")),
-                               estimate=True)
-    out = (fact.select("order_id", "order_item_id", "channel_key")
-           .join(staged.select("order_id", "order_item_id", "channel_id"), ["order_id", "order_item_id"])
-           .join(opened, F.col("channel_key") == F.col("_k"), "left"))
-    kind = (F.when(F.col("channel_key") == F.lit(ZERO_UUID), "zero")
-            .when(F.col("_kid") == F.col("channel_id"), "own")
-            .when(F.col("_kid") == 0, "unknown_member"))
-    return out.select("order_id", "order_item_id", "channel_id", kind.alias("key_kind"))
-
-
 def fact_distinct_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct channel, order, product and order line ids of one day's fact input."""
     s = Sources(spark, source_dir)

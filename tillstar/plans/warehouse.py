@@ -136,9 +136,12 @@ def load_dim_channel(sources: Sources, wh: Warehouse, start: dt.date, end: dt.da
     wh.dim_channel_store.write(history, end, sort_by=("channel_id", "from_date"), check=require_valid_history)
 
 
-def load_dim_product(sources: Sources, wh: Warehouse) -> None:
-    """Replace the product dimension whole; refuse repeated or NULL product ids."""
-    dim = dimensions.product_dimension(sources.products())
+def load_dim_product(sources: Sources, wh: Warehouse, products: DataFrame | None = None) -> None:
+    """Replace the product dimension whole; refuse repeated or NULL product ids.
+
+    ``products`` overrides the extract's catalogue, for a refresh from another copy.
+    """
+    dim = dimensions.product_dimension(sources.products() if products is None else products)
     schemas.require_unique_keys(dim, schemas.KEYS["dim_product"], "dim_product")
     refresh(dim, wh.path("dim_product"), sort_by=("product_id",))
 
@@ -196,6 +199,13 @@ def load_range(spark: SparkSession, source_dir: str, warehouse_root: str, start,
     return start, end
 
 
+def load_staging_range(spark: SparkSession, source_dir: str, warehouse_root: str, start, end, *,
+                       load_ts: dt.datetime | None = None, headers: DataFrame | None = None) -> None:
+    """Replace the given days of both staging tables only (no dimensions or fact)."""
+    load_staging(Sources(spark, source_dir), Warehouse(spark, warehouse_root), parse_day(start), parse_day(end),
+                 load_ts, headers)
+
+
 def load_day(spark: SparkSession, source_dir: str, warehouse_root: str, day, **kwargs):
     """The daily load: a rerun of an already loaded day reloads it (and any later days)."""
     day = parse_day(day)

@@ -27,6 +27,10 @@ RECOMMENDED_CONF = {
     # Prune the undated order lines by the ids of the orders in range before
     # they are shuffled, when a load covers only some days.
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    # Keep small shuffles (a few days of a small extract) spread over the
+    # cores instead of coalescing them into one task; large shuffles still
+    # coalesce towards the advisory partition size.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
 

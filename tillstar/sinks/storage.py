@@ -92,6 +92,12 @@ def replace_days(spark: SparkSession, batch: DataFrame, path: str, contract: Str
     try:
         staged = batch.select(*[F.col(f.name) for f in contract.fields],
                               *[expr.alias(name) for name, expr in extra])
+        # Rebalancing on the partition columns lets adaptive execution put each
+        # day in about one task (one file per day) and split only days that
+        # are too large, instead of one small file per task and day.
+        staged = staged.hint("rebalance", *part_cols)
+        if sort_by:
+            staged = staged.sortWithinPartitions(*part_cols, *sort_by)
         staged.write.mode("errorifexists").partitionBy(*part_cols).parquet(scratch)
         part_fields = [StructField(name, IntegerType(), True) for name, _ in extra] + [
             StructField(day_col, DateType(), True)]
@@ -116,9 +122,9 @@ def replace_days(spark: SparkSession, batch: DataFrame, path: str, contract: Str
         # before the overwrite, which changes the files under ``stored``.
         in_range = stored.where((F.col(day_col) >= F.lit(start)) & (F.col(day_col) <= F.lit(end)))
         stale = [r for r in in_range.select(*part_cols).distinct().collect() if r[day_col] not in new_days]
+        # The scratch files are already one per day and sorted; copying them
+        # needs no shuffle.
         out = written
-        if sort_by:
-            out = out.sortWithinPartitions(*part_cols, *sort_by)
         if new_days:
             (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(*part_cols).parquet(path))

@@ -154,14 +154,32 @@ def refresh(df: DataFrame, path: str, sort_by: tuple[str, ...] = ()) -> None:
 
 # ---- snapshot store ----------------------------------------------------------------
 
-_SNAPSHOT = re.compile(r"^v(\d{8})_(\d{8}|none)$")
+_SNAPSHOT = re.compile(r"^v(\d{8})_(\d{8}|none|b\d+)$")
+
+
+def _tag(value) -> str:
+    """Snapshot tag: a day as yyyymmdd, a micro-batch id as b<id>, or none."""
+    if value is None:
+        return "none"
+    if isinstance(value, int):
+        return f"b{value}"
+    return value.strftime("%Y%m%d")
+
+
+def _untag(text: str):
+    if text == "none":
+        return None
+    if text.startswith("b"):
+        return int(text[1:])
+    return dt.datetime.strptime(text, "%Y%m%d").date()
 
 
 class SnapshotStore:
     """Numbered immutable snapshots of a small table under ``root``.
 
-    Each snapshot folder is named ``v<sequence>_<loaded-through day>``; only
-    folders whose write committed (Spark's ``_SUCCESS`` marker) count.
+    Each snapshot folder is named ``v<sequence>_<tag>``, the tag being the day
+    the table is loaded through or the last micro-batch applied; only folders
+    whose write committed (Spark's ``_SUCCESS`` marker) count.
     """
 
     def __init__(self, spark: SparkSession, root: str, contract: StructType):
@@ -176,8 +194,7 @@ class SnapshotStore:
             full = f"{self.root}/{name}"
             if not path_exists(self.spark, f"{full}/_SUCCESS"):
                 continue
-            through = None if m.group(2) == "none" else dt.datetime.strptime(m.group(2), "%Y%m%d").date()
-            found.append((int(m.group(1)), through, full))
+            found.append((int(m.group(1)), _untag(m.group(2)), full))
         return sorted(found)
 
     def latest(self) -> tuple[DataFrame, dt.date | None] | None:
@@ -204,8 +221,7 @@ class SnapshotStore:
                 check(self.spark.read.schema(self.contract).parquet(pending))
             snaps = self._snapshots()
             seq = (snaps[-1][0] + 1) if snaps else 1
-            tag = through.strftime("%Y%m%d") if through else "none"
-            target = f"{self.root}/v{seq:08d}_{tag}"
+            target = f"{self.root}/v{seq:08d}_{_tag(through)}"
             fs, src = _fs(self.spark, pending)
             if not fs.rename(src, _fs(self.spark, target)[1]):
                 raise RuntimeError(f"could not publish snapshot {target}")

@@ -241,3 +241,30 @@ def merge_day(spark: SparkSession, source_dir: str, warehouse_root: str, day) ->
     incoming = dimensions.channel_days_from_performance(perf).drop("day")
     merged = dimensions.scd2_merge(stored, incoming, day)
     wh.dim_channel_store.write(merged, day, sort_by=("channel_id", "from_date"), check=require_valid_history)
+
+
+def reload_late_rows(spark: SparkSession, source_dir: str, warehouse_root: str, mark: dt.datetime | None = None,
+                     load_ts: dt.datetime | None = None) -> dt.datetime | None:
+    """Reload the days touched by header rows written after the high-water mark.
+
+    ``mark`` defaults to the one stored by the previous reload. The reload
+    runs from the earliest touched day through the latest loaded day (the
+    channel history after that day depends on it), and the new mark, the
+    greatest ``updated_at`` seen, is stored only after the reload committed.
+    Returns the new mark.
+    """
+    from tillstar.operators.quality import late_days
+    from tillstar.sinks.storage import HighWaterMark
+    wh = Warehouse(spark, warehouse_root)
+    marks = HighWaterMark(spark, wh.path("_high_water_mark"))
+    mark = marks.get() if mark is None else mark
+    if mark is None:
+        raise ValueError("no high-water mark stored and none given")
+    late = late_days(Sources(spark, source_dir).order_headers(), mark)
+    row = late.agg(F.min("order_date"), F.max("new_mark")).collect()[0]
+    if row[0] is not None:
+        committed = wh.commits.committed_through()
+        load_range(spark, source_dir, warehouse_root, row[0], committed or row[0], load_ts=load_ts, reload=True)
+    new_mark = row[1] if row[1] is not None else mark
+    marks.set(new_mark)
+    return new_mark

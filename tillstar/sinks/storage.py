@@ -255,3 +255,23 @@ class CommitLog:
     def record(self, first_day: dt.date, last_day: dt.date) -> None:
         row = [(first_day, last_day, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
         self.spark.createDataFrame(row, COMMITS).coalesce(1).write.mode("append").parquet(self.root)
+
+
+class HighWaterMark:
+    """The greatest source timestamp a load has taken in, kept as a one-row table."""
+
+    SCHEMA = StructType([StructField("mark", TimestampType(), False)])
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.store = SnapshotStore(spark, root, self.SCHEMA)
+        self.spark = spark
+
+    def get(self) -> dt.datetime | None:
+        latest = self.store.latest()
+        if latest is None:
+            return None
+        rows = latest[0].collect()
+        return rows[0][0] if rows else None
+
+    def set(self, mark: dt.datetime) -> None:
+        self.store.write(self.spark.createDataFrame([(mark,)], self.SCHEMA), None)

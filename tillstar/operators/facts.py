@@ -23,6 +23,16 @@ from tillstar.operators.orders import UNKNOWN_CHANNEL_ID
 VERSION_MAP_BROADCAST_ROWS = 2_000_000
 
 
+def unknown_member_key(dim_channel: DataFrame) -> str | None:
+    """The key of the open version of the unknown member (channel 0), if there is one.
+
+    One value of a dimension-sized frame is read, so the fallback needs no join.
+    """
+    row = (dim_channel.where(F.col("to_date").isNull() & (F.col("channel_id") == UNKNOWN_CHANNEL_ID))
+           .agg(F.max("channel_key")).collect()[0])
+    return row[0]
+
+
 def open_channel_keys(dim_channel: DataFrame, staged: DataFrame) -> DataFrame:
     """Add ``channel_key``: the open version of the row's channel, else of channel 0, else zero."""
     # One key per channel even if a damaged dimension had several open
@@ -30,14 +40,11 @@ def open_channel_keys(dim_channel: DataFrame, staged: DataFrame) -> DataFrame:
     open_versions = (dim_channel.where(F.col("to_date").isNull())
                      .groupBy(F.col("channel_id").alias("_cid"))
                      .agg(F.max("channel_key").alias("_ckey")))
-    unknown = (open_versions.where(F.col("_cid") == UNKNOWN_CHANNEL_ID)
-               .groupBy().agg(F.max("_ckey").alias("_ukey"))
-               .withColumn("_one", F.lit(1)))
+    fallback = unknown_member_key(dim_channel) or ZERO_UUID
     lookup = bounded_broadcast(open_versions, estimate=True)
     out = staged.join(lookup, staged["channel_id"] == lookup["_cid"], "left")
-    out = out.withColumn("_one", F.lit(1)).join(bounded_broadcast(unknown, 1, estimate=True), "_one", "left")
-    return (out.withColumn("channel_key", F.coalesce("_ckey", "_ukey", F.lit(ZERO_UUID)))
-            .drop("_cid", "_ckey", "_ukey", "_one"))
+    return (out.withColumn("channel_key", F.coalesce("_ckey", F.lit(fallback)))
+            .drop("_cid", "_ckey"))
 
 
 def valid_channel_keys(dim_channel: DataFrame, staged: DataFrame, start: dt.date, end: dt.date) -> DataFrame:

@@ -20,7 +20,6 @@ from tillstar.operators.orders import (
     UNKNOWN_LABEL,
     UNKNOWN_PRODUCT_ID,
     current_orders,
-    distinct_lines,
     resolve_channel,
 )
 
@@ -42,9 +41,12 @@ def sales_lines(headers: DataFrame, lines: DataFrame, products: DataFrame, chann
             "order_id", "order_date", "customer_id", "store_id", "employee_id", "channel",
             "payment_method", "status"),
         channels)
-    items = distinct_lines(lines, ["item_id", "order_id", "product_id", "quantity", "unit_price", "discount"])
+    items = lines.select("item_id", "order_id", "product_id", "quantity", "unit_price", "discount")
     costs = products.select(F.col("product_id").alias("_p_id"), F.col("cost_price").alias("_p_cost"))
-    joined = orders.join(items, "order_id", "inner")
+    # Copies of a line join to identical rows, so repeated lines are dropped
+    # after the join: the distinct then runs on the join's partitioning by
+    # order id, and each large table is shuffled once.
+    joined = orders.join(items, "order_id", "inner").distinct()
     joined = joined.join(costs, joined["product_id"] == costs["_p_id"], "left")
     return joined.select(
         "order_date", "order_id", F.col("item_id").alias("order_item_id"), "customer_id", "store_id",
@@ -134,7 +136,8 @@ def channel_costs(headers: DataFrame, lines: DataFrame, channels: DataFrame,
     orders = _order_groups(headers, channels, start, end)
     # Lines are counted per order before meeting the headers, so the join
     # never multiplies header revenue and the shuffle carries one row per order.
-    per_order = distinct_lines(lines, ["item_id", "order_id"]).groupBy("order_id").agg(F.count(F.lit(1)).alias("_lines"))
+    # One shuffle by order id: Spark aggregates (order, item) pairs before it.
+    per_order = lines.groupBy("order_id").agg(F.countDistinct("item_id").alias("_lines"))
     orders = orders.join(per_order, "order_id", "left")
     daily = orders.groupBy("order_date", "channel_id").agg(
         F.count("order_id").cast("int").alias("order_count"),

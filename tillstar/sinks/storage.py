@@ -47,6 +47,23 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()]
 
 
+def list_partitions(spark: SparkSession, root: str, part_cols: list[str]) -> list[dict[str, str]]:
+    """The partition folders under ``root``, as {column: value text}, read from their names."""
+    fs, jpath = _fs(spark, root)
+    if not fs.exists(jpath):
+        return []
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root.rstrip("/") + "/*" * len(part_cols))
+    found = []
+    for st in fs.globStatus(pattern) or []:
+        if not st.isDirectory():
+            continue
+        parts = st.getPath().toString().rstrip("/").split("/")[-len(part_cols):]
+        pairs = [p.split("=", 1) for p in parts]
+        if all(len(x) == 2 for x in pairs) and [x[0] for x in pairs] == part_cols:
+            found.append({k: v for k, v in pairs})
+    return found
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder this process created in the same run."""
     fs, jpath = _fs(spark, path)
@@ -67,11 +84,6 @@ def read_partitioned(spark: SparkSession, path: str, contract: StructType,
     return df.select(*[f.name for f in contract.fields])
 
 
-def _partition_path(root: str, values: list[tuple[str, object]]) -> str:
-    parts = "/".join(f"{k}={v.isoformat() if isinstance(v, dt.date) else v}" for k, v in values)
-    return f"{root.rstrip('/')}/{parts}"
-
-
 def replace_days(spark: SparkSession, batch: DataFrame, path: str, contract: StructType, *,
                  day_col: str, start: dt.date, end: dt.date, keys: tuple[str, ...],
                  partition_by: tuple[tuple[str, object], ...] = (),
@@ -112,16 +124,21 @@ def replace_days(spark: SparkSession, batch: DataFrame, path: str, contract: Str
         else:
             stored = spark.createDataFrame([], schema)
         kept = stored.where((F.col(day_col) < F.lit(start)) | (F.col(day_col) > F.lit(end))).select(*keys)
-        clash = kept.join(written.select(*keys), list(keys), "left_semi").limit(5).collect()
+        clash = (kept.join(written.select(*keys), list(keys), "left_semi").limit(5).collect()
+                 if path_exists(spark, path) else [])
         if clash:
             raise schemas.KeyViolationError(
                 f"batch for {path}: keys already stored on other days: {[tuple(r) for r in clash]}")
 
-        new_days = {r[0] for r in written.select(day_col).distinct().collect()}
-        # Stored partitions of the range that the batch leaves empty; listed
-        # before the overwrite, which changes the files under ``stored``.
-        in_range = stored.where((F.col(day_col) >= F.lit(start)) & (F.col(day_col) <= F.lit(end)))
-        stale = [r for r in in_range.select(*part_cols).distinct().collect() if r[day_col] not in new_days]
+        # Days are read from the partition folder names, which costs no job.
+        def in_range(parts):
+            return start <= dt.date.fromisoformat(parts[day_col]) <= end
+
+        new_days = {dt.date.fromisoformat(p[day_col]) for p in list_partitions(spark, scratch, part_cols)
+                    if in_range(p)}
+        # Stored partitions of the range that the batch leaves empty.
+        stale = [p for p in list_partitions(spark, path, part_cols)
+                 if in_range(p) and dt.date.fromisoformat(p[day_col]) not in new_days]
         # The scratch files are already one per day and sorted; copying them
         # needs no shuffle.
         out = written
@@ -141,7 +158,7 @@ def _clear_partitions(spark, path, stale, part_cols, schema) -> None:
     data_fields = [f for f in schema.fields if f.name not in part_cols]
     empty = spark.createDataFrame([], StructType(data_fields))
     for r in stale:
-        target = _partition_path(path, [(c, r[c]) for c in part_cols])
+        target = f"{path.rstrip('/')}/" + "/".join(f"{c}={r[c]}" for c in part_cols)
         # A static overwrite of the day's own folder with no rows clears it.
         empty.write.mode("overwrite").parquet(target)
 

@@ -136,6 +136,19 @@ def load_dim_channel(sources: Sources, wh: Warehouse, start: dt.date, end: dt.da
     wh.dim_channel_store.write(history, end, sort_by=("channel_id", "from_date"), check=require_valid_history)
 
 
+def load_quarantine(sources: Sources, wh: Warehouse) -> None:
+    """Replace the quarantine table beside staging: raw rows staging cannot use in full, with reasons.
+
+    Quarantined rows are reported, not removed: staging still takes every
+    row it can use.
+    """
+    from tillstar.operators.orders import current_orders
+    from tillstar.operators.quality import quarantine
+    headers = sources.order_headers()
+    rows = quarantine(current_orders(headers, columns=["final_amount", "channel"]), headers, sources.order_lines())
+    refresh(rows, wh.path("quarantine"), sort_by=("source", "record_id"))
+
+
 def load_dim_product(sources: Sources, wh: Warehouse, products: DataFrame | None = None) -> None:
     """Replace the product dimension whole; refuse repeated or NULL product ids.
 
@@ -191,6 +204,7 @@ def load_range(spark: SparkSession, source_dir: str, warehouse_root: str, start,
     if start > end:
         return None
     load_staging(sources, wh, start, end, load_ts, headers)
+    load_quarantine(sources, wh)
     load_dim_channel(sources, wh, start, end)
     load_dim_product(sources, wh)
     load_dim_date(wh, parse_day(calendar[0]), parse_day(calendar[1]))

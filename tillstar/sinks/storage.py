@@ -139,9 +139,9 @@ def replace_days(spark: SparkSession, batch: DataFrame, path: str, contract: Str
         # Stored partitions of the range that the batch leaves empty.
         stale = [p for p in list_partitions(spark, path, part_cols)
                  if in_range(p) and dt.date.fromisoformat(p[day_col]) not in new_days]
-        # The scratch files are already one per day and sorted; copying them
-        # needs no shuffle.
-        out = written
+        # Copying the scratch files needs no shuffle; a task may read several
+        # files of one day, so rows are sorted again within the task.
+        out = written.sortWithinPartitions(*part_cols, *sort_by) if sort_by else written
         if new_days:
             (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(*part_cols).parquet(path))

@@ -121,3 +121,21 @@ def test_rerun_of_a_loaded_day_is_idempotent(spark, sf0001):
     load_day(spark, sf0001, wh.root, D2, load_ts=DEFAULT_LOAD_TS)
     assert _rows(wh.fact_sales()) == fact
     assert _rows(wh.dim_channel()[0]) == dim
+
+
+def test_late_rows_reload_and_quarantine_table(spark, sf0001):
+    from tillstar.plans.warehouse import reload_late_rows
+    wh = Warehouse(spark, scratch_root(spark, "test"))
+    start, end = dt.date(2025, 6, 20), dt.date(2025, 7, 5)
+    load_range(spark, sf0001, wh.root, start, end, load_ts=DEFAULT_LOAD_TS)
+    fact = _rows(wh.fact_sales())
+    mark = dt.datetime(2025, 6, 30, 23, 59, 59)
+    new_mark = reload_late_rows(spark, sf0001, wh.root, mark, load_ts=DEFAULT_LOAD_TS)
+    headers = Sources(spark, sf0001).order_headers()
+    assert new_mark == headers.agg(F.max("updated_at")).collect()[0][0]
+    # Reloading from the same extract changes nothing, and the stored mark is used next time.
+    assert _rows(wh.fact_sales()) == fact
+    assert reload_late_rows(spark, sf0001, wh.root, load_ts=DEFAULT_LOAD_TS) == new_mark
+    quarantined = spark.read.parquet(wh.path("quarantine"))
+    assert quarantined.count() > 0
+    assert {r[0] for r in quarantined.select("source").distinct().collect()} <= {"order_headers", "order_lines"}

@@ -262,8 +262,8 @@ def reload_late_rows(spark: SparkSession, source_dir: str, warehouse_root: str,
     """Reload the days touched by header rows written after the high-water mark.
 
     ``mark`` defaults to the one stored by the previous reload. The reload
-    runs from the earliest touched day through the latest loaded day (the
-    channel history after that day depends on it), and the new mark, the
+    runs from the earliest touched day the warehouse holds through the latest
+    loaded day (the channel history after that day depends on it), and the new mark, the
     greatest ``updated_at`` seen, is stored only after the reload committed.
     Returns the new mark.
     """
@@ -274,11 +274,15 @@ def reload_late_rows(spark: SparkSession, source_dir: str, warehouse_root: str,
     mark = marks.get() if mark is None else mark
     if mark is None:
         raise ValueError("no high-water mark stored and none given")
-    late = late_days(Sources(spark, source_dir).order_headers(), mark)
-    row = late.agg(F.min("order_date"), F.max("new_mark")).collect()[0]
-    if row[0] is not None:
-        committed = wh.commits.committed_through()
-        load_range(spark, source_dir, warehouse_root, row[0], committed or row[0], load_ts=load_ts, reload=True)
-    new_mark = row[1] if row[1] is not None else mark
+    first, last = wh.commits.committed_from(), wh.commits.committed_through()
+    headers = Sources(spark, source_dir).order_headers()
+    late = late_days(headers, mark)
+    if first is not None:
+        # Only days the warehouse holds are reloaded.
+        late = late.where(F.col("order_date") >= F.lit(first))
+    earliest = late.agg(F.min("order_date")).collect()[0][0]
+    if earliest is not None and (last is None or earliest <= last):
+        load_range(spark, source_dir, warehouse_root, earliest, last or earliest, load_ts=load_ts, reload=True)
+    new_mark = headers.agg(F.max("updated_at")).collect()[0][0] or mark
     marks.set(new_mark)
     return new_mark

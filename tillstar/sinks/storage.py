@@ -269,6 +269,11 @@ class CommitLog:
         row = self.spark.read.schema(COMMITS).parquet(self.root).agg(F.max("last_day")).collect()[0]
         return row[0]
 
+    def committed_from(self) -> dt.date | None:
+        if not path_exists(self.spark, self.root):
+            return None
+        return self.spark.read.schema(COMMITS).parquet(self.root).agg(F.min("first_day")).collect()[0][0]
+
     def record(self, first_day: dt.date, last_day: dt.date) -> None:
         row = [(first_day, last_day, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
         self.spark.createDataFrame(row, COMMITS).coalesce(1).write.mode("append").parquet(self.root)

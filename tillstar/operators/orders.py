@@ -58,6 +58,17 @@ def current_orders(headers: DataFrame, start: dt.date | None = None, end: dt.dat
     return day_slice(latest_versions(narrowed), "order_date", start, end)
 
 
+def versions_in_range(headers: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """All versions of the orders that have some version dated in range.
+
+    These are the only versions ``current_orders`` needs for the range, so a
+    job that folds the range's orders more than once can narrow (and
+    checkpoint) them first.
+    """
+    candidates = day_slice(headers, "order_date", start, end).select("order_id").distinct()
+    return headers.join(candidates, "order_id", "left_semi")
+
+
 def distinct_lines(lines: DataFrame, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
     """One row per ``item_id``; rows sharing an ``item_id`` are identical copies.
 

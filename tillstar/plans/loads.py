@@ -44,9 +44,18 @@ def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     return dimensions.date_dimension(spark, dt.date(start.year, 1, 1), dt.date(end.year, 12, 31))
 
 
-def merged_channel_dimension(s: Sources, day: dt.date) -> DataFrame:
+def day_headers(s: Sources, day: dt.date) -> DataFrame:
+    """The header versions of the orders dated ``day``, checkpointed for the day's several folds."""
+    from tillstar.operators.orders import versions_in_range
+    from tillstar.session import checkpoint_dir
+    checkpoint_dir(s.spark)
+    return versions_in_range(s.order_headers(), day, day).checkpoint(eager=True)
+
+
+def merged_channel_dimension(s: Sources, day: dt.date, headers: DataFrame | None = None) -> DataFrame:
     """The stored channel versions merged with the channels that sold on ``day``."""
-    perf = staging.channel_performance(s.order_headers(), s.channels(), day, day)
+    headers = s.order_headers() if headers is None else headers
+    perf = staging.channel_performance(headers, s.channels(), day, day)
     incoming = dimensions.channel_days_from_performance(perf).drop("day")
     stored = schemas.conform(s.channel_versions(), schemas.DIM_CHANNEL)
     return dimensions.scd2_merge(stored, incoming, day)
@@ -73,9 +82,11 @@ def dim_channel_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---- facts ---------------------------------------------------------------------------
 
-def day_fact(s: Sources, day: dt.date, dim_channel: DataFrame) -> tuple[DataFrame, DataFrame]:
+def day_fact(s: Sources, day: dt.date, dim_channel: DataFrame,
+             headers: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Staged lines of ``day`` and their fact rows against ``dim_channel``."""
-    staged = staging.sales_transactions(s.order_headers(), s.order_lines(), s.products(), s.channels(),
+    headers = s.order_headers() if headers is None else headers
+    staged = staging.sales_transactions(headers, s.order_lines(), s.products(), s.channels(),
                                         day, day, DEFAULT_LOAD_TS)
     dim_product = dimensions.product_dimension(s.products())
     return staged, facts.sales_fact(staged, dim_channel, dim_product)
@@ -84,7 +95,8 @@ def day_fact(s: Sources, day: dt.date, dim_channel: DataFrame) -> tuple[DataFram
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """One day of the sales fact against the dimensions as loaded for that day."""
     s = Sources(spark, source_dir)
-    _, fact = day_fact(s, DEFAULT_DAY, merged_channel_dimension(s, DEFAULT_DAY))
+    headers = day_headers(s, DEFAULT_DAY)
+    _, fact = day_fact(s, DEFAULT_DAY, merged_channel_dimension(s, DEFAULT_DAY, headers), headers)
     return fact
 
 

@@ -108,8 +108,16 @@ def require_valid_history(dimension: DataFrame) -> None:
 
 def load_staging(sources: Sources, wh: Warehouse, start: dt.date, end: dt.date,
                  load_ts: dt.datetime | None = None, headers: DataFrame | None = None) -> None:
-    """Replace the days ``start``..``end`` of both staging tables."""
+    """Replace the days ``start``..``end`` of both staging tables.
+
+    Both tables fold the same order versions, so the versions of the range's
+    orders are narrowed once and checkpointed to the shared checkpoint folder.
+    """
+    from tillstar.operators.orders import versions_in_range
+    from tillstar.session import checkpoint_dir
     headers = sources.order_headers() if headers is None else headers
+    checkpoint_dir(wh.spark)
+    headers = versions_in_range(headers, start, end).checkpoint(eager=True)
     lines = staging.sales_transactions(headers, sources.order_lines(), sources.products(),
                                        sources.channels(), start, end, load_ts)
     replace_days(wh.spark, lines, wh.path("stg_sales_transactions"), schemas.STG_SALES_TRANSACTIONS,

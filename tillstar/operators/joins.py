@@ -42,12 +42,3 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, *,
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
-
-
-def null_safe_equal(left: DataFrame, right: DataFrame, columns: list[str]):
-    """Conjunction of ``left.c <=> right.c`` over the columns (NULL equals NULL)."""
-    cond = None
-    for c in columns:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else (cond & term)
-    return cond

@@ -66,14 +66,10 @@ class Warehouse:
                                 schemas.STG_CHANNEL_PERFORMANCE, [StructField("order_date", DateType())])
 
     def fact_sales(self, with_month: bool = False) -> DataFrame:
+        """The stored fact; ``with_month`` keeps the ``order_month`` partition column."""
         parts = [StructField("order_month", IntegerType()), StructField("order_date", DateType())]
-        df = self.spark.read.schema(
-            schemas.StructType([f for f in schemas.FACT_SALES.fields if f.name != "order_date"] + parts)
-        ).option("basePath", self.path("fact_sales")).parquet(self.path("fact_sales")) \
-            if path_exists(self.spark, self.path("fact_sales")) else None
-        if df is None:
-            empty = self.spark.createDataFrame([], schemas.FACT_SALES)
-            return empty.withColumn("order_month", F.lit(None).cast("int")) if with_month else empty
+        contract = schemas.StructType(schemas.FACT_SALES.fields + [parts[0]])
+        df = read_partitioned(self.spark, self.path("fact_sales"), contract, parts)
         cols = [f.name for f in schemas.FACT_SALES.fields] + (["order_month"] if with_month else [])
         return df.select(*cols)
 

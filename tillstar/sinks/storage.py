@@ -163,6 +163,14 @@ def _clear_partitions(spark, path, stale, part_cols, schema) -> None:
         empty.write.mode("overwrite").parquet(target)
 
 
+def append(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Add rows to the table at ``path``; files are only added, never rewritten."""
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
 def refresh(df: DataFrame, path: str, sort_by: tuple[str, ...] = ()) -> None:
     """Replace the whole table at ``path``. ``df`` must not read ``path`` itself."""
     out = df.sortWithinPartitions(*sort_by) if sort_by else df

@@ -37,11 +37,18 @@ def day_slice(df: DataFrame, column: str, start: dt.date | None, end: dt.date |
 
 @dataclass(frozen=True)
 class Sources:
-    """The retail source tables of one extract folder."""
+    """The retail source tables of one extract folder.
+
+    The extract's timestamps carry no time zone and mean UTC, so reading it
+    sets the session time zone to UTC.
+    """
 
     spark: SparkSession
     source_dir: str
 
+    def __post_init__(self):
+        self.spark.conf.set("spark.sql.session.timeZone", "UTC")
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.source_dir, name)
 

@@ -139,3 +139,25 @@ def test_late_rows_reload_and_quarantine_table(spark, sf0001):
     quarantined = spark.read.parquet(wh.path("quarantine"))
     assert quarantined.count() > 0
     assert {r[0] for r in quarantined.select("source").distinct().collect()} <= {"order_headers", "order_lines"}
+
+
+def test_order_moved_to_another_day_is_refused_while_its_old_day_is_kept(spark, sf0001):
+    from tillstar.plans.warehouse import load_staging
+    root = scratch_root(spark, "test")
+    load_staging_range(spark, sf0001, root, D1, D1, load_ts=DEFAULT_LOAD_TS)
+    wh = Warehouse(spark, root)
+    before = _rows(wh.sales_transactions())
+    s = Sources(spark, sf0001)
+    moved_id = wh.sales_transactions().select("order_id").first()[0]
+    # A made-up newer version of one stored order, now dated two days later.
+    newer = (s.order_headers().where(F.col("order_id") == moved_id)
+             .withColumn("order_date", F.lit(D3)).withColumn("updated_at", F.lit(dt.datetime(2030, 1, 1))))
+    headers = s.order_headers().unionByName(newer)
+    with pytest.raises(schemas.KeyViolationError):
+        load_staging(s, wh, D3, D3, DEFAULT_LOAD_TS, headers=headers)
+    assert _rows(wh.sales_transactions()) == before
+    # Reloading both days together moves the order cleanly.
+    load_staging(s, wh, D1, D3, DEFAULT_LOAD_TS, headers=headers)
+    days = {r[0] for r in wh.sales_transactions().where(F.col("order_id") == moved_id)
+            .select("order_date").distinct().collect()}
+    assert days == {D3}

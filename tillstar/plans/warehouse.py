@@ -103,11 +103,12 @@ def require_valid_history(dimension: DataFrame) -> None:
 
 
 def load_staging(sources: Sources, wh: Warehouse, start: dt.date, end: dt.date,
-                 load_ts: dt.datetime | None = None, headers: DataFrame | None = None) -> None:
+                 load_ts: dt.datetime | None = None, headers: DataFrame | None = None) -> list[dt.date]:
     """Replace the days ``start``..``end`` of both staging tables.
 
     Both tables fold the same order versions, so the versions of the range's
     orders are narrowed once and checkpointed to the shared checkpoint folder.
+    Returns the days outside the range that can hold the range's line keys.
     """
     from tillstar.operators.orders import versions_in_range
     from tillstar.session import checkpoint_dir
@@ -116,13 +117,27 @@ def load_staging(sources: Sources, wh: Warehouse, start: dt.date, end: dt.date,
     headers = versions_in_range(headers, start, end).checkpoint(eager=True)
     lines = staging.sales_transactions(headers, sources.order_lines(), sources.products(),
                                        sources.channels(), start, end, load_ts)
+    other_days = other_version_days(headers, start, end)
     replace_days(wh.spark, lines, wh.path("stg_sales_transactions"), schemas.STG_SALES_TRANSACTIONS,
                  day_col="order_date", start=start, end=end, keys=schemas.KEYS["stg_sales_transactions"],
-                 sort_by=("order_id", "order_item_id"))
+                 sort_by=("order_id", "order_item_id"), other_days=other_days)
     perf = staging.channel_performance(headers, sources.channels(), start, end, load_ts)
+    # The day is part of this table's key, so no kept day can hold the batch's keys.
     replace_days(wh.spark, perf, wh.path("stg_channel_performance"), schemas.STG_CHANNEL_PERFORMANCE,
                  day_col="order_date", start=start, end=end, keys=schemas.KEYS["stg_channel_performance"],
-                 sort_by=("channel_id",))
+                 sort_by=("channel_id",), other_days=[])
+    return other_days
+
+
+def other_version_days(versions: DataFrame, start: dt.date, end: dt.date) -> list[dt.date]:
+    """Days outside the range on which versions of the range's orders are dated.
+
+    A stored line of an order sits on a day one of the order's versions was
+    dated, so these are the only kept days that can hold the range's keys.
+    The list has at most one entry per business day.
+    """
+    outside = versions.where((F.col("order_date") < F.lit(start)) | (F.col("order_date") > F.lit(end)))
+    return [r[0] for r in outside.select("order_date").distinct().collect()]
 
 
 def load_dim_channel(sources: Sources, wh: Warehouse, start: dt.date, end: dt.date) -> None:
@@ -168,11 +183,12 @@ def load_dim_date(wh: Warehouse, start: dt.date = CALENDAR_START, end: dt.date =
             sort_by=("full_date",))
 
 
-def load_fact(wh: Warehouse, start: dt.date, end: dt.date) -> None:
+def load_fact(wh: Warehouse, start: dt.date, end: dt.date, other_days: list[dt.date] | None = None) -> None:
     """Replace the fact days ``start``..``end`` from the stored staging lines.
 
     The channel key is the version valid on each line's order date, which for
-    the latest loaded day is the open version.
+    the latest loaded day is the open version. ``other_days`` are the kept
+    days that can hold the range's keys, as found for staging.
     """
     staged = day_slice(wh.sales_transactions(), "order_date", start, end)
     dim_channel, _ = wh.dim_channel()
@@ -180,7 +196,7 @@ def load_fact(wh: Warehouse, start: dt.date, end: dt.date) -> None:
     replace_days(wh.spark, fact, wh.path("fact_sales"), schemas.FACT_SALES,
                  day_col="order_date", start=start, end=end, keys=schemas.KEYS["fact_sales"],
                  partition_by=(("order_month", month_key("order_date")),),
-                 sort_by=("order_id", "order_item_id"))
+                 sort_by=("order_id", "order_item_id"), other_days=other_days)
 
 
 # ---- the load ----------------------------------------------------------------------
@@ -207,12 +223,12 @@ def load_range(spark: SparkSession, source_dir: str, warehouse_root: str, start,
         start = committed + dt.timedelta(days=1)
     if start > end:
         return None
-    load_staging(sources, wh, start, end, load_ts, headers)
+    other_days = load_staging(sources, wh, start, end, load_ts, headers)
     load_quarantine(sources, wh)
     load_dim_channel(sources, wh, start, end)
     load_dim_product(sources, wh)
     load_dim_date(wh, parse_day(calendar[0]), parse_day(calendar[1]))
-    load_fact(wh, start, end)
+    load_fact(wh, start, end, other_days)
     wh.commits.record(start, end)
     return start, end
 

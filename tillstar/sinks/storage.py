@@ -87,7 +87,7 @@ def read_partitioned(spark: SparkSession, path: str, contract: StructType,
 def replace_days(spark: SparkSession, batch: DataFrame, path: str, contract: StructType, *,
                  day_col: str, start: dt.date, end: dt.date, keys: tuple[str, ...],
                  partition_by: tuple[tuple[str, object], ...] = (),
-                 sort_by: tuple[str, ...] = ()) -> int:
+                 sort_by: tuple[str, ...] = (), other_days: list[dt.date] | None = None) -> int:
     """Replace the stored days ``start``..``end`` of the table at ``path`` with ``batch``.
 
     ``partition_by`` lists extra leading partition columns as (name,
@@ -96,7 +96,10 @@ def replace_days(spark: SparkSession, batch: DataFrame, path: str, contract: Str
     Returns the number of days that received rows.
 
     The batch is refused (and nothing stored changes) when a key repeats, is
-    NULL, or is already stored on a day outside the range.
+    NULL, or is already stored on a day outside the range. ``other_days``,
+    when the caller knows them, are the only days outside the range that can
+    hold the batch's keys; the check then reads just those partitions instead
+    of every stored key.
     """
     extra = [(name, expr) for name, expr in partition_by]
     part_cols = [name for name, _ in extra] + [day_col]
@@ -123,9 +126,12 @@ def replace_days(spark: SparkSession, batch: DataFrame, path: str, contract: Str
             stored = spark.read.schema(schema).option("basePath", path).parquet(path)
         else:
             stored = spark.createDataFrame([], schema)
-        kept = stored.where((F.col(day_col) < F.lit(start)) | (F.col(day_col) > F.lit(end))).select(*keys)
-        clash = (kept.join(written.select(*keys), list(keys), "left_semi").limit(5).collect()
-                 if path_exists(spark, path) else [])
+        kept = stored.where((F.col(day_col) < F.lit(start)) | (F.col(day_col) > F.lit(end)))
+        if other_days is not None:
+            kept = kept.where(F.col(day_col).isin(list(other_days)))
+        check = path_exists(spark, path) and (other_days is None or len(other_days) > 0)
+        clash = (kept.select(*keys).join(written.select(*keys), list(keys), "left_semi").limit(5).collect()
+                 if check else [])
         if clash:
             raise schemas.KeyViolationError(
                 f"batch for {path}: keys already stored on other days: {[tuple(r) for r in clash]}")

@@ -136,6 +136,8 @@ def test_late_rows_reload_and_quarantine_table(spark, sf0001):
     # Reloading from the same extract changes nothing, and the stored mark is used next time.
     assert _rows(wh.fact_sales()) == fact
     assert reload_late_rows(spark, sf0001, wh.root, load_ts=DEFAULT_LOAD_TS) == new_mark
+    from tillstar.plans.warehouse import refresh_quarantine
+    refresh_quarantine(spark, sf0001, wh.root)
     quarantined = spark.read.parquet(wh.path("quarantine"))
     assert quarantined.count() > 0
     assert {r[0] for r in quarantined.select("source").distinct().collect()} <= {"order_headers", "order_lines"}

@@ -155,6 +155,16 @@ def load_dim_channel(sources: Sources, wh: Warehouse, start: dt.date, end: dt.da
     wh.dim_channel_store.write(history, end, sort_by=("channel_id", "from_date"), check=require_valid_history)
 
 
+def refresh_quarantine(spark: SparkSession, source_dir: str, warehouse_root: str) -> None:
+    """Replace the quarantine table beside staging from the whole extract.
+
+    Orphan lines have no date, so the table covers the whole extract; it is
+    refreshed as its own job (after a backfill, or on a schedule) rather than
+    inside every daily load.
+    """
+    load_quarantine(Sources(spark, source_dir), Warehouse(spark, warehouse_root))
+
+
 def load_quarantine(sources: Sources, wh: Warehouse) -> None:
     """Replace the quarantine table beside staging: raw rows staging cannot use in full, with reasons.
 
@@ -224,7 +234,6 @@ def load_range(spark: SparkSession, source_dir: str, warehouse_root: str, start,
     if start > end:
         return None
     other_days = load_staging(sources, wh, start, end, load_ts, headers)
-    load_quarantine(sources, wh)
     load_dim_channel(sources, wh, start, end)
     load_dim_product(sources, wh)
     load_dim_date(wh, parse_day(calendar[0]), parse_day(calendar[1]))

@@ -14,6 +14,7 @@ from tillstar.functions.calendar import month_key, week_start
 from tillstar.functions.money import WIDE_MONEY, sum_or_zero, sum_strict
 from tillstar.functions.text import fold_label, trim_lower
 from tillstar.operators.joins import bounded_broadcast
+from tillstar.operators.orders import lines_per_order
 
 
 def _day_number(col: str) -> F.Column:
@@ -48,7 +49,7 @@ def payment_method_mix(orders: DataFrame) -> DataFrame:
 
 def basket_sizes(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """How many orders of each channel have 1, 2, 3, ... distinct lines."""
-    per_order = lines.groupBy("order_id").agg(F.countDistinct("item_id").cast("int").alias("basket"))
+    per_order = lines_per_order(lines).select("order_id", F.col("_lines").cast("int").alias("basket"))
     sized = orders.select("order_id", "channel_id").join(per_order, "order_id")
     per = sized.groupBy("channel_id", "basket").agg(F.count(F.lit(1)).alias("orders"))
     total = per.groupBy("channel_id").agg(F.sum("orders").alias("_all"))

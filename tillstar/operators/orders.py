@@ -81,6 +81,18 @@ def distinct_lines(lines: DataFrame, columns: list[str] | tuple[str, ...] | None
     return lines.distinct()
 
 
+def lines_per_order(lines: DataFrame) -> DataFrame:
+    """Distinct lines per order id (``_lines``).
+
+    Counted in two steps, (order, item) pairs and then orders, both folded on
+    the map side: the first shuffle spreads an order with very many lines
+    over many tasks, and the second carries one partial count per order and
+    task.
+    """
+    return (distinct_lines(lines, ["item_id", "order_id"]).groupBy("order_id")
+            .agg(F.count(F.lit(1)).alias("_lines")))
+
+
 def channel_lookup(channels: DataFrame) -> DataFrame:
     """Channel attributes keyed by id, small enough to broadcast (size-checked)."""
     return bounded_broadcast(estimate=True, df=channels.select(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import MONEY
-from tillstar.operators.orders import distinct_lines
+from tillstar.operators.orders import distinct_lines, lines_per_order
 from tillstar.schemas import key_violations
 
 
@@ -20,10 +20,9 @@ def line_key_violations(lines: DataFrame) -> DataFrame:
 def header_line_mismatches(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Orders whose charged amount differs from the net sum of their lines."""
     net = F.col("quantity") * F.col("unit_price") - F.coalesce(F.col("discount"), F.lit(0).cast(MONEY))
-    # Partitioned by order id once; the de-duplication and the per-order sum
-    # both run on that partitioning, with no second shuffle.
-    per_order = (lines.select("item_id", "order_id", "quantity", "unit_price", "discount")
-                 .repartition("order_id").distinct()
+    # Copies are folded before the shuffle and the per-order sums are partial,
+    # so an order with very many lines never lands whole in one task.
+    per_order = (distinct_lines(lines, ["item_id", "order_id", "quantity", "unit_price", "discount"])
                  .groupBy("order_id").agg(F.sum(net).alias("_net")))
     out = orders.select("order_id", "order_date", "final_amount").join(per_order, "order_id")
     out = out.where(F.col("final_amount").isNotNull() & F.col("_net").isNotNull()
@@ -35,7 +34,7 @@ def header_line_mismatches(orders: DataFrame, lines: DataFrame) -> DataFrame:
 def empty_and_orphan_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Order ids found in only one of headers and lines: orders without lines, lines without header."""
     heads = orders.select("order_id", F.col("order_date").alias("_d"), F.lit(True).alias("_h"))
-    per_order = lines.groupBy("order_id").agg(F.countDistinct("item_id").alias("_n"))
+    per_order = lines_per_order(lines).withColumnRenamed("_lines", "_n")
     both = heads.join(per_order, "order_id", "full_outer")
     no_lines = both.where(F.col("_n").isNull()).select(
         "order_id", F.lit("no_lines").alias("issue"), F.col("_d").alias("order_date"), F.lit(0).cast("long").alias("lines"))
@@ -58,10 +57,8 @@ def quarantine(orders: DataFrame, headers: DataFrame, lines: DataFrame) -> DataF
             F.when(F.col("channel").isNull(), F.lit("missing_channel")),
         )).alias("reason"))
     known = headers.select(F.col("order_id").alias("_hid")).distinct()
-    items = lines.select("item_id", "order_id", "product_id", "quantity", "unit_price")
-    # Copies of a line stay identical through the join, so they are dropped
-    # after it, on the join's partitioning by order id.
-    items = items.join(known, items["order_id"] == known["_hid"], "left").distinct()
+    items = distinct_lines(lines, ["item_id", "order_id", "product_id", "quantity", "unit_price"])
+    items = items.join(known, items["order_id"] == known["_hid"], "left")
     line_reasons = items.select(
         F.lit("order_lines").alias("source"), F.col("item_id").alias("record_id"),
         F.explode(F.array(

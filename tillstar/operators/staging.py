@@ -20,6 +20,8 @@ from tillstar.operators.orders import (
     UNKNOWN_LABEL,
     UNKNOWN_PRODUCT_ID,
     current_orders,
+    distinct_lines,
+    lines_per_order,
     resolve_channel,
 )
 
@@ -41,12 +43,13 @@ def sales_lines(headers: DataFrame, lines: DataFrame, products: DataFrame, chann
             "order_id", "order_date", "customer_id", "store_id", "employee_id", "channel",
             "payment_method", "status"),
         channels)
-    items = lines.select("item_id", "order_id", "product_id", "quantity", "unit_price", "discount")
+    # Copies are dropped before the join: the distinct folds them on the map
+    # side and shuffles by the whole row, so neither a line repeated many
+    # times nor an order with very many lines lands in one task; the join on
+    # the order id that follows can still be split by adaptive execution.
+    items = distinct_lines(lines, ["item_id", "order_id", "product_id", "quantity", "unit_price", "discount"])
     costs = products.select(F.col("product_id").alias("_p_id"), F.col("cost_price").alias("_p_cost"))
-    # Copies of a line join to identical rows, so repeated lines are dropped
-    # after the join: the distinct then runs on the join's partitioning by
-    # order id, and each large table is shuffled once.
-    joined = orders.join(items, "order_id", "inner").distinct()
+    joined = orders.join(items, "order_id", "inner")
     joined = joined.join(costs, joined["product_id"] == costs["_p_id"], "left")
     return joined.select(
         "order_date", "order_id", F.col("item_id").alias("order_item_id"), "customer_id", "store_id",
@@ -136,8 +139,7 @@ def channel_costs(headers: DataFrame, lines: DataFrame, channels: DataFrame,
     orders = _order_groups(headers, channels, start, end)
     # Lines are counted per order before meeting the headers, so the join
     # never multiplies header revenue and the shuffle carries one row per order.
-    # One shuffle by order id: Spark aggregates (order, item) pairs before it.
-    per_order = lines.groupBy("order_id").agg(F.countDistinct("item_id").alias("_lines"))
+    per_order = lines_per_order(lines)
     orders = orders.join(per_order, "order_id", "left")
     daily = orders.groupBy("order_date", "channel_id").agg(
         F.count("order_id").cast("int").alias("order_count"),

@@ -136,3 +136,29 @@ def test_product_keys_are_stable_and_distinct(spark):
          .collect()}
     assert a == b and len(set(a.values())) == 50
     assert "00000000-0000-0000-0000-000000000000" not in a.values()
+
+
+def test_random_product_keys_are_uuids(spark):
+    products = spark.createDataFrame([(f"P{i}", "n", None, None, None, None, None, None) for i in range(20)],
+                                     schemas.PRODUCTS)
+    keys = [r.product_key for r in dimensions.product_dimension(products, random_keys=True).collect()]
+    assert len(set(keys)) == 20 and all(len(k) == 36 and k.count("-") == 4 for k in keys)
+
+
+def test_conform_reorders_casts_and_fills(spark):
+    # A made-up partial channel row with its columns out of order.
+    df = spark.createDataFrame([("2", "Web", 1)], "commission_rate string, channel_name string, channel_id int")
+    out = schemas.conform(df, schemas.CHANNELS, defaults={"type": F.lit("UNKNOWN")})
+    assert out.columns == [f.name for f in schemas.CHANNELS.fields]
+    row = out.collect()[0]
+    assert (row.channel_id, row.channel_name, row.type, row.commission_rate, row.avg_acquisition_cost) == (
+        1, "Web", "UNKNOWN", Decimal("2.0000"), None)
+    assert [(f.name, f.dataType) for f in out.schema] == [(f.name, f.dataType) for f in schemas.CHANNELS]
+
+
+def test_key_violations_find_repeats_and_nulls(spark):
+    # Made-up keys: one repeated pair, one NULL part, one clean pair.
+    df = spark.createDataFrame([("a", "1"), ("a", "1"), ("b", None), ("c", "2")], "order_id string, item_id string")
+    got = sorted((r.order_id, r.item_id, r.copies) for r in schemas.key_violations(df, ("order_id", "item_id"))
+                 .collect())
+    assert got == [("a", "1", 2), ("b", None, 1)]

@@ -30,3 +30,13 @@ def uuid_key(namespace: str, *parts: Column | str) -> Column:
         F.substring(digest, 17, 4),
         F.substring(digest, 21, 12),
     )
+
+
+def random_key() -> Column:
+    """A random UUID per row, for tables that want keys with no meaning.
+
+    Random keys change on every run, so a dimension keyed this way orphans
+    earlier facts when it is reloaded; ``uuid_key`` is the default for that
+    reason.
+    """
+    return F.expr("uuid()")

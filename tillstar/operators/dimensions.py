@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillstar import schemas
 from tillstar.functions.calendar import date_key
-from tillstar.functions.keys import uuid_key
+from tillstar.functions.keys import random_key, uuid_key
 
 # Attributes whose change opens a new channel version.
 CHANNEL_TRACKED = ("channel_name", "channel_type", "commission_rate", "monthly_fixed_cost",
@@ -52,10 +52,15 @@ def channel_key(id_col: str = "channel_id", from_col: str = "from_date"):
     return uuid_key("channel", id_col, from_col)
 
 
-def product_dimension(products: DataFrame) -> DataFrame:
-    """The product catalogue with a key that depends only on ``product_id``."""
+def product_dimension(products: DataFrame, random_keys: bool = False) -> DataFrame:
+    """The product catalogue with a key that depends only on ``product_id``.
+
+    ``random_keys`` draws a random UUID per product instead; such keys differ
+    on every load.
+    """
+    key = random_key() if random_keys else product_key()
     out = products.select(
-        product_key().alias("product_key"), "product_id", F.col("name").alias("product_name"),
+        key.alias("product_key"), "product_id", F.col("name").alias("product_name"),
         "category", "brand", "cost_price", "selling_price",
     )
     return schemas.conform(out, schemas.DIM_PRODUCT)

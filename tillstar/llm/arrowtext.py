@@ -43,14 +43,14 @@ _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 def _power_table(kind: str, base: int, size: int) -> np.ndarray:
     if len(_powers[kind]) < size:
-        steps = np.full(max(size, 1 << 20), base, dtype=np.uint64)
+        steps = np.full(max(size, 1 << 19), base, dtype=np.uint64)
         steps[0] = 1
         _powers[kind] = np.cumprod(steps, dtype=np.uint64)
     return _powers[kind][:size]
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], column: str,
-                  max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+                  max_bytes: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``max_bytes`` of text, one row at least."""
     for batch in batches:
         if not batch.num_rows:

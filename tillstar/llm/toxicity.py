@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm import arrowtext as at
+from tillstar.llm.storage import stored
 
 SIZES = (3, 4, 5)
 FACTOR = np.uint64(at.BASE)
@@ -56,7 +57,7 @@ def _count_presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 hashes[whole] << np.uint64(16), row[:len(hashes)][whole])
             keys.append(hashes)
             toxic.append(label[owner].astype(np.int64))
-        if sum(map(len, keys)) > 8 << 20:
+        if sum(map(len, keys)) > 2 << 20:
             yield _presence_rows(keys, toxic)
             keys, toxic = keys[:1], toxic[:1]
     yield _presence_rows(keys, toxic)
@@ -157,8 +158,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000,
     def scaled(index):
         return Vectors.sparse(len(grams), index, ratios[index])
 
-    rows = sample.select(F.col("label").cast("double"), scaled(known_grams("text")).alias("features"))
+    known = stored(sample.select(F.col("label").cast("double"), known_grams("text").alias("grams")), "grams")
+    sample.unpersist()
+    rows = known.select("label", scaled("grams").alias("features"))
     fitted = LogisticRegression(regParam=1e-3, standardization=False, maxIter=25).fit(
         rows)
-    sample.unpersist()
     return ToxicityModel(grams, fitted.coefficients.toArray() * ratios, float(fitted.intercept))

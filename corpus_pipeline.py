@@ -20,7 +20,8 @@ from tillstar.llm.toxicity import train_toxicity
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` without those whose doc_id is in ``ids`` (dropped_id)."""
-    return docs.join(ids.distinct(), F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    ids = ids.distinct()
+    return docs.join(ids, docs["doc_id"] == ids["dropped_id"], "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,10 +52,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The training sequence: documents with their repeat, block and place in the block."""
-    order = mix_sources(docs).select(F.col("doc_id").alias("id"), F.col("source").alias("origin"),
-                                     "repeat", "block", "place")
-    return docs.join(order, F.col("doc_id").eqNullSafe(F.col("id"))
-                     & F.col("source").eqNullSafe(F.col("origin"))).drop("id", "origin")
+    order = mix_sources(docs)
+    added = ["repeat", "block", "place"]
+    return docs.join(order, docs["doc_id"].eqNullSafe(order["doc_id"]) & docs["source"].eqNullSafe(order["source"])
+                     ).select(*[docs[c] for c in docs.columns if c not in added], *[order[c] for c in added])
 
 
 STAGES = [

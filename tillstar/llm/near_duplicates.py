@@ -28,6 +28,8 @@ BANDS, BAND_SIZE = 12, 3
 DEPTH, WIDTH_BITS = 4, 16
 # Shingles rarer than this share of all documents weigh the same.
 COMMON_SHARE = 0.1
+# Share of compared pairs that must be links for another round.
+MIN_YIELD = 0.002
 
 _ODD = at.mix(np.arange(1, 1000, dtype=np.uint64)) | np.uint64(1)
 
@@ -176,10 +178,11 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     an id, are alone in their class. Texts of fewer than five words match only
     as a whole.
 
-    Each round compares every member of a bucket with members drawn at random,
-    twice as many as in the round before, leaving out pairs that are compared or
-    connected already. A bucket of many copies so costs a few comparisons per
-    member. Rounds end when one finds no new link.
+    Each round draws one or two members of every bucket and compares them with one
+    member of each other group that is connected already. At first every document
+    is a group of its own, so a bucket of many copies costs a few comparisons per
+    member, never all pairs. Rounds end when fewer than ``MIN_YIELD`` of the pairs
+    compared are new links: what is left are texts that only share passages.
     """
     docs = docs.select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -199,14 +202,15 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     turn = 0
     while True:
         labelled = members.join(labels, "id")
-        draw = [F.min_by(F.struct("id", "label"), F.xxhash64("id", F.lit(turn), F.lit(n)))
-                for n in range(2 ** turn)]
         draws = (labelled.groupBy("bucket")
-                 .agg(F.array_distinct(F.array(*draw)).alias("drawn"),
+                 .agg(F.array_distinct(F.array(*[
+                     F.min_by(F.struct("id", "label"), F.xxhash64("id", F.lit(turn), F.lit(n)))
+                     for n in range(2 if turn else 1)])).alias("drawn"),
                       F.min("label").alias("low"), F.max("label").alias("high"))
                  .where("low < high").select("bucket", F.inline("drawn").alias("other", "other_label")))
-        pairs = (labelled.join(draws, (labelled["bucket"] == draws["bucket"])
-                               & (F.col("label") != F.col("other_label")))
+        singles = labelled.groupBy("bucket", "label").agg(
+            F.min_by("id", F.xxhash64("id", F.lit(turn), F.lit("member"))).alias("id"))
+        pairs = (singles.join(draws, "bucket").where("label <> other_label")
                  .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
@@ -214,7 +218,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
             pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
             .mapInArrow(_measure(weights), f"a {kind}, b {kind}, similarity double"), "pairs")
         found = measured.where(F.col("similarity") >= threshold).select("a", "b")
-        if found.isEmpty():
+        compared, linked = measured.agg(F.count("*"), F.count_if(F.col("similarity") >= threshold)).first()
+        if not linked:
             break
         turn += 1
         tried = measured.select("a", "b") if tried is None else tried.union(measured.select("a", "b"))
@@ -222,6 +227,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
         joined = components(links)
         labels = (members.select("id").distinct().join(joined, "id", "left")
                   .select("id", F.coalesce("label", "id").alias("label")))
+        if linked < MIN_YIELD * compared:
+            break
 
     originals = originals.select("content", "original")
     if links is not None:

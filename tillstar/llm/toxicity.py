@@ -126,7 +126,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000,
     chosen = (labels.where("doc_id is not null and toxic is not null")
               .select(F.col("doc_id").alias("id"), F.col("toxic").cast("int").alias("label"))
               .orderBy(F.xxhash64("id"), "id").limit(max_rows))
-    sample = (docs.where("text is not null")
+    sample = (docs.where("text is not null").select("doc_id", "text")
               .join(F.broadcast(chosen), F.col("doc_id") == F.col("id")).select("text", "label")
               .persist())
     counts = (sample.mapInArrow(_count_presence, "gram long, toxic long, other long")

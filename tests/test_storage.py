@@ -163,3 +163,12 @@ def test_order_moved_to_another_day_is_refused_while_its_old_day_is_kept(spark,
     days = {r[0] for r in wh.sales_transactions().where(F.col("order_id") == moved_id)
             .select("order_date").distinct().collect()}
     assert days == {D3}
+
+
+def test_days_before_a_later_load_are_not_skipped(spark, sf0001):
+    whole, late_first = (Warehouse(spark, scratch_root(spark, "test")) for _ in range(2))
+    load_range(spark, sf0001, whole.root, D1, D3, load_ts=DEFAULT_LOAD_TS)
+    load_range(spark, sf0001, late_first.root, D3, D3, load_ts=DEFAULT_LOAD_TS)
+    assert load_range(spark, sf0001, late_first.root, D1, D2, load_ts=DEFAULT_LOAD_TS) == (D1, D3)
+    assert _rows(late_first.fact_sales()) == _rows(whole.fact_sales())
+    assert load_range(spark, sf0001, late_first.root, D1, D3, load_ts=DEFAULT_LOAD_TS) is None

@@ -216,23 +216,23 @@ def load_range(spark: SparkSession, source_dir: str, warehouse_root: str, start,
                reload: bool = False, headers: DataFrame | None = None) -> tuple[dt.date, dt.date] | None:
     """Load the business days ``start``..``end`` into staging, dimensions and fact.
 
-    Days already committed are skipped, so a load that stopped part way can
-    simply be started again. With ``reload`` the days are loaded even if
-    committed, and the load runs on to the latest committed day, because a
-    change to an earlier day can change the channel history after it.
+    The load begins at the first day of the range that is not committed yet, so
+    one that stopped part way can simply be started again; with ``reload`` it
+    begins at ``start``. It runs on to the latest committed day, because a change
+    to an earlier day can change the channel history after it.
     Returns the range actually loaded, or None when nothing was left to do.
     """
     start, end = parse_day(start), parse_day(end)
     sources = Sources(spark, source_dir)
     wh = Warehouse(spark, warehouse_root)
     committed = wh.commits.committed_through()
-    if reload:
-        if committed is not None and committed > end:
-            end = committed
-    elif committed is not None and start <= committed:
-        start = committed + dt.timedelta(days=1)
-    if start > end:
-        return None
+    if not reload:
+        missing = wh.commits.missing(start, end)
+        if not missing:
+            return None
+        start = missing[0]
+    if committed is not None and committed > end:
+        end = committed
     other_days = load_staging(sources, wh, start, end, load_ts, headers)
     load_dim_channel(sources, wh, start, end)
     load_dim_product(sources, wh)

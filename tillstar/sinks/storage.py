@@ -288,6 +288,16 @@ class CommitLog:
             return None
         return self.spark.read.schema(COMMITS).parquet(self.root).agg(F.min("first_day")).collect()[0][0]
 
+    def missing(self, first_day: dt.date, last_day: dt.date) -> list[dt.date]:
+        """Days of the inclusive range that no load has committed, in order."""
+        days = [first_day + dt.timedelta(days=n) for n in range((last_day - first_day).days + 1)]
+        if not path_exists(self.spark, self.root):
+            return days
+        loads = (self.spark.read.schema(COMMITS).parquet(self.root)
+                 .where((F.col("last_day") >= F.lit(first_day)) & (F.col("first_day") <= F.lit(last_day)))
+                 .select("first_day", "last_day").distinct().collect())
+        return [day for day in days if not any(a <= day <= b for a, b in loads)]
+
     def record(self, first_day: dt.date, last_day: dt.date) -> None:
         row = [(first_day, last_day, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
         self.spark.createDataFrame(row, COMMITS).coalesce(1).write.mode("append").parquet(self.root)

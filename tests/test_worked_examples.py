@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tillstar import schemas
 from tillstar.operators import dimensions, staging
 
-D = dt.date(2025, 1, 15)
-TS = dt.datetime(2025, 1, 15, 12, 0, 0)
+D = dt.date(2025, 3, 11)
+TS = dt.datetime(2025, 3, 11, 18, 30, 0)
 
 
 def _headers(spark, rows):
@@ -21,11 +21,11 @@ def _headers(spark, rows):
 
 
 def _channels(spark):
-    # Channel 1 online, channel 2 in store, channel 3 mobile; made up for the test.
+    # Made up for the test; 3100 and 9300 a month are 100 and 300 a day in March.
     rows = [
-        (1, "Online", "E-commerce", Decimal("0.0500"), Decimal("25000000.00"), Decimal("150000.00")),
-        (2, "In-Store", "Physical", Decimal("0.0000"), Decimal("180000000.00"), Decimal("80000.00")),
-        (3, "Mobile App", "E-commerce", Decimal("0.0300"), Decimal("5000000.00"), None),
+        (1, "Web shop", "Digital", Decimal("0.0800"), Decimal("3100.00"), Decimal("12.50")),
+        (2, "High street", "Store", Decimal("0.0000"), Decimal("9300.00"), Decimal("4.00")),
+        (3, "Phone orders", "Digital", Decimal("0.0250"), Decimal("620.00"), None),
     ]
     return spark.createDataFrame(rows, schemas.CHANNELS)
 
@@ -35,84 +35,81 @@ def _order(oid, channel, final, day=D, status="Completed", updated=TS):
 
 
 def test_line_amounts_and_profit(spark):
-    headers = _headers(spark, [_order("O1", 1, Decimal("1125000.00")), _order("O2", 2, Decimal("850000.00"))])
+    headers = _headers(spark, [_order("A7", 1, Decimal("90.00")), _order("B3", 2, Decimal("42.00"))])
     lines = spark.createDataFrame([
-        ("I1", "O1", "P1", 2, Decimal("350000.00"), None, Decimal("70000.00")),
-        ("I2", "O1", "P2", 1, Decimal("550000.00"), None, Decimal("55000.00")),
-        ("I3", "O2", "P3", 3, Decimal("150000.00"), None, None),
-        ("I4", "O2", "P9", 2, Decimal("200000.00"), None, None),
-        ("I4", "O2", "P9", 2, Decimal("200000.00"), None, None),
+        ("L1", "A7", "kettle", 3, Decimal("19.90"), None, Decimal("9.70")),
+        ("L2", "A7", "lamp", 1, Decimal("45.00"), None, Decimal("5.00")),
+        ("L3", "B3", "mug", 4, Decimal("7.25"), None, None),
+        ("L4", "B3", "unlisted", 2, Decimal("6.50"), None, None),
+        ("L4", "B3", "unlisted", 2, Decimal("6.50"), None, None),
     ], schemas.ORDER_LINES)
     products = spark.createDataFrame([
-        ("P1", "a", "x", "b", Decimal("280000.00"), None, None, None),
-        ("P2", "b", "x", "b", Decimal("400000.00"), None, None, None),
-        ("P3", "c", "x", "b", Decimal("110000.00"), None, None, None),
+        ("kettle", "Kettle", "home", "b", Decimal("12.00"), None, None, None),
+        ("lamp", "Lamp", "home", "b", Decimal("31.50"), None, None, None),
+        ("mug", "Mug", "home", "b", Decimal("5.00"), None, None, None),
     ], schemas.PRODUCTS)
     out = {r.order_item_id: r for r in staging.sales_transactions(
         headers, lines, products, _channels(spark), D, D, TS).collect()}
-    assert len(out) == 4
-    assert (out["I1"].subtotal, out["I1"].cost_at_sale, out["I1"].profit_amount) == (
-        Decimal("630000.00"), Decimal("560000.00"), Decimal("70000.00"))
-    assert (out["I2"].subtotal, out["I2"].cost_at_sale, out["I2"].profit_amount) == (
-        Decimal("495000.00"), Decimal("400000.00"), Decimal("95000.00"))
-    assert out["I3"].discount_amount == Decimal("0.00") and out["I3"].profit_amount == Decimal("120000.00")
-    # An unknown product costs nothing: the whole net amount is profit.
-    assert (out["I4"].cost_at_sale, out["I4"].profit_amount) == (Decimal("0.00"), Decimal("400000.00"))
+    amounts = {i: (r.subtotal, r.cost_at_sale, r.profit_amount) for i, r in out.items()}
+    assert amounts == {
+        "L1": (Decimal("50.00"), Decimal("36.00"), Decimal("14.00")),
+        "L2": (Decimal("40.00"), Decimal("31.50"), Decimal("8.50")),
+        "L3": (Decimal("29.00"), Decimal("20.00"), Decimal("9.00")),
+        # An unknown product costs nothing: the whole net amount is profit.
+        "L4": (Decimal("13.00"), Decimal("0.00"), Decimal("13.00")),
+    }
+    assert out["L3"].discount_amount == Decimal("0.00")
 
 
 def test_channel_cost_model_in_a_31_day_month(spark):
     headers = _headers(spark, [
-        _order("O1", 1, Decimal("1125000.00")), _order("O2", 2, Decimal("850000.00")),
-        _order("O3", 3, Decimal("100.00")), _order("O4", 7, Decimal("10.00")), _order("O5", None, None),
+        _order("A7", 1, Decimal("90.00")), _order("B3", 2, Decimal("42.00")),
+        _order("C1", 3, Decimal("55.00")), _order("D4", 7, Decimal("18.00")), _order("E9", None, None),
     ])
-    lines = spark.createDataFrame([
-        ("I1", "O1", "P1", 1, Decimal("1.00"), None, None), ("I2", "O1", "P1", 1, Decimal("1.00"), None, None),
-        ("I3", "O2", "P1", 1, Decimal("1.00"), None, None), ("I4", "O2", "P1", 1, Decimal("1.00"), None, None),
-    ], schemas.ORDER_LINES)
+    lines = spark.createDataFrame(
+        [(f"L{n}", order, "mug", 1, Decimal("2.00"), None, None) for n, order in enumerate(["A7", "A7", "A7", "B3"])],
+        schemas.ORDER_LINES)
     out = {r.channel_id: r for r in staging.channel_costs(headers, lines, _channels(spark), D, D).collect()}
-    web, shop = out[1], out[2]
-    assert (web.items, web.commission_cost, web.cac_cost, web.fixed_cost_alloc) == (
-        2, Decimal("56250.00"), Decimal("150000.00"), Decimal("806451.61"))
-    assert (web.total_cost, web.net_revenue) == (Decimal("1012701.61"), Decimal("112298.39"))
-    assert (shop.commission_cost, shop.cac_cost, shop.fixed_cost_alloc) == (
-        Decimal("0.00"), Decimal("80000.00"), Decimal("5806451.61"))
-    assert shop.net_revenue == Decimal("-5036451.61")
+    costs = {c: (out[c].items, out[c].commission_cost, out[c].cac_cost, out[c].fixed_cost_alloc, out[c].total_cost,
+                 out[c].net_revenue) for c in (1, 2)}
+    assert costs == {
+        1: (3, Decimal("7.20"), Decimal("12.50"), Decimal("100.00"), Decimal("119.70"), Decimal("-29.70")),
+        2: (1, Decimal("0.00"), Decimal("4.00"), Decimal("300.00"), Decimal("304.00"), Decimal("-262.00")),
+    }
     # A NULL acquisition cost makes the acquisition cost, the total and the net NULL.
     assert out[3].cac_cost is None and out[3].total_cost is None and out[3].net_revenue is None
     # Two unmatched channels on one day give one unknown row, without lines.
-    assert out[0].order_count == 2 and out[0].items is None and out[0].gross_revenue == Decimal("10.00")
+    assert out[0].order_count == 2 and out[0].items is None and out[0].gross_revenue == Decimal("18.00")
     perf = {r.channel_id: r for r in staging.channel_performance(headers, _channels(spark), D, D, TS).collect()}
     assert perf[0].channel_name == "UNKNOWN" and perf[0].order_count == 2
     assert perf[3].customer_acquisition_cost == Decimal("0.00")
 
 
 def test_latest_version_moves_an_order(spark):
-    later = dt.datetime(2025, 1, 17, 9, 0, 0)
+    later = dt.datetime(2025, 3, 14, 8, 0, 0)
     headers = _headers(spark, [
         _order("O1", 1, Decimal("100.00")),
-        _order("O1", 2, Decimal("90.00"), day=dt.date(2025, 1, 16), status="cancelled", updated=later),
-        _order("O1", 2, Decimal("90.00"), day=dt.date(2025, 1, 16), status="cancelled", updated=later),
+        _order("O1", 2, Decimal("90.00"), day=dt.date(2025, 3, 12), status="cancelled", updated=later),
+        _order("O1", 2, Decimal("90.00"), day=dt.date(2025, 3, 12), status="cancelled", updated=later),
     ])
     perf = staging.channel_performance(headers, _channels(spark), load_ts=TS).collect()
     assert [(r.order_date, r.channel_id, r.order_count, r.revenue) for r in perf] == [
-        (dt.date(2025, 1, 16), 2, 1, Decimal("90.00"))]
+        (dt.date(2025, 3, 12), 2, 1, Decimal("90.00"))]
 
 
 def test_replayed_history_of_channels_selling_on_some_days(spark):
-    # Days of January 2025 on which each channel sold (made up for the test).
-    sold = {1: [15, 16, 17, 19, 21, 22, 24], 2: [15, 16, 18, 19, 20, 21, 23, 24], 3: [17, 18, 20, 22, 23]}
-    rows = [(dt.date(2025, 1, d), c, f"ch{c}", "t", Decimal("0.0100"), Decimal("1.00"), Decimal("1.00"), 1, 1)
+    # Days of March 2025 on which each channel sold, made up for the test.
+    sold = {1: [3, 4, 5, 8, 9, 12], 2: [3, 5, 6, 7, 10, 11, 12], 3: [4, 5, 9]}
+    rows = [(dt.date(2025, 3, d), c, f"ch{c}", "t", Decimal("0.0100"), Decimal("1.00"), Decimal("1.00"), 1, 1)
             for c, days in sold.items() for d in days]
     daily = spark.createDataFrame(rows, "day date, channel_id int, channel_name string, channel_type string, "
                                         "commission_rate decimal(6,4), monthly_fixed_cost decimal(18,2), "
                                         "customer_acquisition_cost decimal(18,2), is_active int, is_digital int")
     stored = spark.createDataFrame([], schemas.DIM_CHANNEL)
-    hist = dimensions.scd2_history(stored, daily, dt.date(2025, 1, 15), dt.date(2025, 1, 24))
+    hist = dimensions.scd2_history(stored, daily, dt.date(2025, 3, 3), dt.date(2025, 3, 12))
     got = sorted((r.channel_id, r.from_date.day, r.to_date.day if r.to_date else None) for r in hist.collect())
     assert got == [
-        (1, 15, 17), (1, 19, 19), (1, 21, 22), (1, 24, None),
-        (2, 15, 16), (2, 18, 21), (2, 23, None),
-        (3, 17, 18), (3, 20, 20), (3, 22, 23),
+        (1, 3, 5), (1, 8, 9), (1, 12, None), (2, 3, 3), (2, 5, 7), (2, 10, None), (3, 4, 5), (3, 9, 9),
     ]
     keys = [r.channel_key for r in hist.collect()]
     assert len(set(keys)) == len(keys) and all(len(k) == 36 for k in keys)

@@ -211,7 +211,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
         singles = labelled.groupBy("bucket", "label").agg(
             F.min_by("id", F.xxhash64("id", F.lit(turn), F.lit("member"))).alias("id"))
         pairs = (singles.join(draws, "bucket").where("label <> other_label")
-                 .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
+                 .select(F.col("id").alias("a"), F.col("other").alias("b")).distinct())
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         measured = stored(
@@ -224,14 +224,18 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
         turn += 1
         tried = measured.select("a", "b") if tried is None else tried.union(measured.select("a", "b"))
         links = found if links is None else links.union(found)
-        joined = components(links)
-        labels = (members.select("id").distinct().join(joined, "id", "left")
-                  .select("id", F.coalesce("label", "id").alias("label")))
+        # Groups take the label of a group they are linked to; components() settles the rest at the end.
+        of = lambda name: labels.select(F.col("id").alias(name), F.col("label").alias(f"label_{name}"))
+        moves = (found.join(of("a"), "a").join(of("b"), "b").groupBy(F.col("label_a").alias("label"))
+                 .agg(F.min("label_b").alias("next")))
+        labels = stored(labels.join(moves, "label", "left")
+                        .select("id", F.coalesce("next", "label").alias("label")), "labels")
         if linked < MIN_YIELD * compared:
             break
 
     originals = originals.select("content", "original")
     if links is not None:
+        joined = components(links)
         originals = (originals.join(joined, F.col("original") == F.col("id"), "left")
                      .select("content", F.coalesce("label", "original").alias("original")))
     return (signed.select("id", "content").join(originals, "content", "left")

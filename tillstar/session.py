@@ -24,8 +24,8 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Prune the undated order lines by the ids of the orders in range before
-    # they are shuffled, when a load covers only some days.
+    # Let Spark prune a large join side by the keys of a small one where it
+    # expects to gain from it.
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
     # Keep small shuffles (a few days of a small extract) spread over the
     # cores instead of coalescing them into one task; large shuffles still

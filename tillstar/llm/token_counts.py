@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -28,7 +28,13 @@ BLANK = "▁"
 WORDS = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 # Never part of a longer piece: what follows it is encoded as if in mid-word.
 GUARD = "\n"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
+# Longer words are rarely met again.
+CACHED_LENGTH = 64
+
+
+def _words(text: str) -> list[str]:
+    return WORDS.findall(BLANK + text.replace(" ", BLANK))
 
 
 class PrefixCounts(dict):
@@ -44,6 +50,8 @@ class PrefixCounts(dict):
         self.pieces = frozenset(pieces)
         self.longest = max(map(len, pieces))
         self.fits: dict[tuple[str, str], bool] = {}
+        # The word worked out last: the token count and the last token of each of its prefixes.
+        self.latest, self.counts, self.lasts = "", [0], [""]
 
     def _fit(self, before: str, last: str) -> bool:
         """Whether two neighbouring tokens are what their joint text encodes to."""
@@ -55,8 +63,14 @@ class PrefixCounts(dict):
 
     def __missing__(self, word: str) -> bytes:
         pieces, fits, longest = self.pieces, self.fits, self.longest
-        counts, lasts = [0], [""]
-        for end in range(1, len(word) + 1):
+        counts, lasts, shared = self.counts, self.lasts, 0
+        for a, b in zip(word, self.latest):
+            if a != b:
+                break
+            shared += 1
+        self.latest = word
+        del counts[shared + 1:], lasts[shared + 1:]
+        for end in range(shared + 1, len(word) + 1):
             for start in range(max(0, end - longest), end):
                 last = word[start:end]
                 if last in pieces:
@@ -69,17 +83,25 @@ class PrefixCounts(dict):
                 counts.append(counts[-1] + len(word[end - 1].encode()))
                 lasts.append("")
         found = array("i", counts[1:]).tobytes()
-        if len(word) <= 64:
+        if len(word) <= CACHED_LENGTH:
             if len(self) > CACHED_WORDS:
                 self.clear()
             self[word] = found
         return found
 
+    def learn(self, texts: Iterable[str]) -> None:
+        """Work out the new words of ``texts`` in order, each from the beginning it shares with the one before."""
+        new: set[str] = set()
+        for text in texts:
+            new.update(word for word in _words(text) if word not in self and len(word) <= CACHED_LENGTH)
+        for word in sorted(new):
+            self[word]
+
     def of_text(self, text: str) -> np.ndarray:
         """Tokens of ``text[:1]``, ``text[:2]`` and so on."""
         if not text:
             return np.empty(0, np.int32)
-        words = WORDS.findall(BLANK + text.replace(" ", BLANK))
+        words = _words(text)
         within = np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32)
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         whole = within[np.cumsum(sizes) - 1]
@@ -107,6 +129,7 @@ def token_counts(text: Column, model: str, budget: int) -> Column:
     def counted(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counts = _prefix_counts(data)
         for column in texts:
+            counts.learn(value.as_py() or "" for value in column)
             totals, within = [], []
             for value in column:
                 prefixes = counts.of_text(value.as_py() or "")
@@ -127,6 +150,7 @@ def prefix_token_counts(text: Column, model: str) -> Column:
     def prefixes(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counts = _prefix_counts(data)
         for column in texts:
+            counts.learn(value.as_py() or "" for value in column)
             yield pa.array([counts.of_text(value.as_py() or "") for value in column], pa.list_(pa.int32()))
 
     return prefixes(text)

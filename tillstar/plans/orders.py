@@ -15,8 +15,12 @@ RFM_AS_OF = dt.date(2026, 1, 1)
 LATE_MARK = dt.datetime(2025, 6, 30, 23, 59, 59)
 
 
-def _resolved_orders(s: Sources) -> DataFrame:
-    return resolve_channel(current_orders(s.order_headers()), s.channels())
+def _resolved_orders(s: Sources, *columns: str) -> DataFrame:
+    return resolve_channel(current_orders(s.order_headers(), columns=["channel", *columns]), s.channels())
+
+
+def _orders(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
+    return current_orders(Sources(spark, source_dir).order_headers(), columns=columns)
 
 
 # ---- orders and customers -------------------------------------------------------------
@@ -33,38 +37,38 @@ def order_lines_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders, completed orders, revenue and first and last order day per customer."""
-    return customers.order_summary(current_orders(Sources(spark, source_dir).order_headers()))
+    return customers.order_summary(_orders(spark, source_dir, "customer_id", "status", "final_amount"))
 
 
 def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recency, frequency and monetary scores per customer."""
-    summary = customers.order_summary(current_orders(Sources(spark, source_dir).order_headers()))
+    summary = customers.order_summary(_orders(spark, source_dir, "customer_id", "status", "final_amount"))
     return customers.rfm_scores(summary, RFM_AS_OF)
 
 
 def monthly_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly cohorts and the share ordering again in later months."""
-    return customers.cohort_retention(current_orders(Sources(spark, source_dir).order_headers()))
+    return customers.cohort_retention(_orders(spark, source_dir, "customer_id"))
 
 
 def new_vs_returning_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """First-time against returning customers per day."""
-    return customers.new_vs_returning(current_orders(Sources(spark, source_dir).order_headers()))
+    return customers.new_vs_returning(_orders(spark, source_dir, "customer_id"))
 
 
 def order_status_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders per day and normalised current status."""
-    return channels.order_status_daily(current_orders(Sources(spark, source_dir).order_headers()))
+    return channels.order_status_daily(_orders(spark, source_dir, "status", "final_amount"))
 
 
 def cancellation_rate_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly cancellation and return rates per channel."""
-    return channels.cancellation_rates(_resolved_orders(Sources(spark, source_dir)))
+    return channels.cancellation_rates(_resolved_orders(Sources(spark, source_dir), "status"))
 
 
 def payment_method_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of orders per payment method within each channel."""
-    return channels.payment_method_mix(_resolved_orders(Sources(spark, source_dir)))
+    return channels.payment_method_mix(_resolved_orders(Sources(spark, source_dir), "payment_method"))
 
 
 def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -120,20 +124,20 @@ def line_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 def header_line_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders whose charged amount differs from the net sum of their lines."""
     s = Sources(spark, source_dir)
-    return quality.header_line_mismatches(current_orders(s.order_headers()), s.order_lines())
+    return quality.header_line_mismatches(current_orders(s.order_headers(), columns=["final_amount"]), s.order_lines())
 
 
 def empty_and_orphan_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders without lines and line order ids without a header."""
     s = Sources(spark, source_dir)
-    return quality.empty_and_orphan_orders(current_orders(s.order_headers()), s.order_lines())
+    return quality.empty_and_orphan_orders(current_orders(s.order_headers(), columns=[]), s.order_lines())
 
 
 def source_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw header and line rows staging cannot use in full, with the reasons."""
     s = Sources(spark, source_dir)
     headers = s.order_headers()
-    return quality.quarantine(current_orders(headers), headers, s.order_lines())
+    return quality.quarantine(current_orders(headers, columns=["final_amount", "channel"]), headers, s.order_lines())
 
 
 def late_rows_reload(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Operators without reference SQL: ranking, approximations, sampling, baskets, models."""
 
+import datetime as dt
 import itertools
 import math
+import re
 
 from pyspark.sql import functions as F
 
-from tillstar.operators import approx, baskets, ranking
+from tillstar.operators import approx, baskets, ranking, staging
 from tillstar.operators.orders import current_orders, distinct_lines, resolve_channel
 from tillstar.plans import analytics, models
 from tillstar.sources.tables import Sources
@@ -159,3 +161,12 @@ def test_segments_and_recommendations(spark, sf0001):
     recs = models.product_recommendations(spark, sf0001)
     per = recs.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"), F.countDistinct("product_id").alias("d"))
     assert per.where((F.col("n") > 10) | (F.col("n") != F.col("d"))).count() == 0
+
+
+def test_lines_of_other_days_are_dropped_before_the_copies_are_folded(spark, sf0001):
+    source, day = Sources(spark, sf0001), dt.date(2024, 3, 4)
+    staged = staging.sales_transactions(source.order_headers(), source.order_lines(), source.products(),
+                                        source.channels(), day, day)
+    plan = staged._jdf.queryExecution().optimizedPlan().toString()
+    below_fold = plan[re.search(r"Aggregate \[[^\]]*item_id", plan).start():]
+    assert re.search(r"Join LeftSemi.*rightHint=\(strategy=broadcast\)", below_fold)

@@ -101,6 +101,16 @@ def test_benchmark_items_are_found_despite_a_changed_word(spark, odd_texts):
     assert {(r.doc_id, r.item_id, r.first_word, round(r.share, 2)) for r in found} == {(50, 0, 80, 1.0), (51, 1, 0, 0.96)}
 
 
+def test_benchmark_items_are_found_in_parts(spark):
+    item = prose(600, 50)
+    own = prose(7, 30)
+    texts = {1: own + item[:12] + item[20:], 2: item[:11] + own + item[11:22] + own[:9] + item[22:33] + own[:5] + item[33:44],
+             3: own + item[:20] + own, 4: own + item[:9] + own, 5: own + item[:7] + ["other"] + item[8:15] + own}
+    docs = frame(spark, {i: " ".join(words) for i, words in texts.items()})
+    found = benchmark_overlaps(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert {r.doc_id: round(r.share, 2) for r in found} == {1: 0.84, 2: 0.88, 3: 0.4, 5: 0.28}
+
+
 def test_mixing_meets_its_limit_and_uses_every_document(spark):
     texts = {i: " ".join(prose(i, 50)) for i in range(400)}
     docs = frame(spark, texts).withColumn("source", F.when(F.col("doc_id") < 300, "big").when(F.col("doc_id") < 390, None)

@@ -4,7 +4,8 @@ A seed is a fixed mask over a run of words: the words under its marks are
 hashed, the others may differ. Document and benchmark hashes meet in a join.
 Around each hit the benchmark item is laid over the document and their words
 are compared one by one, so an item still counts when single words of it were
-substituted. Everything runs as DataFrame functions.
+substituted. Stretches found at different offsets add up, so it also counts when
+parts of it are missing or moved. Everything runs as DataFrame functions.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ SPAN = 8
 # Benchmark seeds up to this number (about 100 MB) are broadcast; beyond it
 # both sides are shuffled on the hash.
 BROADCAST_SEEDS = 2_000_000
+# Matching words that make a stretch: as many as a seed marks.
+MIN_STRETCH = 5
 
 
 def _words(text: Column) -> Column:
@@ -39,12 +42,21 @@ def _seeds(texts: DataFrame) -> DataFrame:
             .select("id", "at", F.explode(F.array(*hashes)).alias("seed")))
 
 
-def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.8) -> DataFrame:
+def _matches(mask: Column) -> Column:
+    return F.length(F.replace(mask, F.lit("0"), F.lit("")))
+
+
+def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.8,
+                       min_run: int = 13) -> DataFrame:
     """Documents that hold a benchmark item: doc_id, item_id, first_word, share.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. An item is
-    found where at least ``min_share`` of its words stand in the document in
-    their places; ``first_word`` counts the words before the best such place.
+    found where ``min_run`` of its words stand in the document in one stretch, or
+    where all its stretches together make up ``min_share`` of its words. They may
+    lie apart, as when lines were cut out of the item or put into it. A stretch has
+    ``MIN_STRETCH`` words or more and goes on over single changed words.
+    ``share`` is the part of the item's words found, and ``first_word`` counts the
+    words before the place where the item begins, going by its best stretch.
     Items of fewer than eight words are not searched. Case and punctuation do not
     matter. Null and empty texts hold nothing, and rows without an id are not searched.
     """
@@ -59,13 +71,26 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_share: float =
             .select("id", "item_id", (F.col("at") - F.col("item_at")).alias("first_word"))
             .where("first_word >= 0").distinct()
             .join(known(items.select(F.col("id").alias("item_id"), F.col("words").alias("item"))), "item_id"))
-    same = F.aggregate(
-        F.zip_with("item", F.slice("words", F.col("first_word") + 1, F.size("item")),
-                   lambda a, b: F.coalesce((a == b).cast("int"), F.lit(0))),
-        F.lit(0), lambda n, hit: n + hit)
-    found = (docs.where("doc_id is not null").select(F.col("doc_id").alias("id"), "text").join(hits, "id")
-             .withColumn("words", _words(F.col("text")))
-             .select("id", "item_id", "first_word", (same / F.size("item")).alias("share")))
-    return (found.where(F.col("share") >= min_share).groupBy(F.col("id").alias("doc_id"), "item_id")
-            .agg(F.max_by("first_word", F.struct("share", -F.col("first_word"))).alias("first_word"),
-                 F.max("share").alias("share")))
+    # One character for each word of the item: 1 where the document has the same word.
+    mask = F.array_join(F.zip_with(
+        "item", F.slice("words", F.col("first_word") + 1, F.size("item")),
+        lambda a, b: F.when(a == b, "1").otherwise("0")), "")
+    laid = (docs.where("doc_id is not null").select(F.col("doc_id").alias("id"), "text").join(hits, "id")
+            .withColumn("words", _words(F.col("text")))
+            .select("id", "item_id", "first_word", F.size("item").alias("size"), mask.alias("mask")))
+    # Two changed words in a row end a stretch.
+    stretches = F.split("mask", "(?<=00)(?=1)")
+    long_ones = F.array_join(F.transform(stretches, lambda s: F.when(_matches(s) >= MIN_STRETCH, s).otherwise(
+        F.translate(s, "1", "0"))), "")
+    found = (laid.withColumn("run", F.array_max(F.transform(stretches, _matches)))
+             .withColumn("mask", F.when(_matches(F.col("mask")) >= min_share * F.col("size"), F.col("mask"))
+                         .otherwise(long_ones))
+             .withColumn("matches", _matches(F.col("mask"))).where("matches > 0")
+             .groupBy(F.col("id").alias("doc_id"), "item_id", "size")
+             .agg(F.max_by("first_word", F.struct("matches", -F.col("first_word"))).alias("first_word"),
+                  F.max("run").alias("run"), F.collect_set("mask").alias("masks")))
+    together = F.aggregate("masks", F.split(F.repeat(F.lit("0"), F.col("size")), ""),
+                           lambda all_, m: F.zip_with(all_, F.split(m, ""), lambda a, b: F.greatest(a, b)))
+    return (found.withColumn("share", _matches(F.array_join(together, "")) / F.col("size"))
+            .where((F.col("share") >= min_share) | (F.col("run") >= min_run))
+            .select("doc_id", "item_id", "first_word", "share"))

@@ -111,6 +111,13 @@ def test_benchmark_items_are_found_in_parts(spark):
     assert {r.doc_id: round(r.share, 2) for r in found} == {1: 0.84, 2: 0.88, 3: 0.4, 5: 0.28}
 
 
+def test_benchmark_items_are_found_at_both_ends_of_a_document(spark):
+    item, own = prose(601, 12), prose(8, 30)
+    docs = frame(spark, {1: " ".join(item[2:] + own), 2: " ".join(own + item[:10]), 3: " ".join(item[4:] + own)})
+    found = benchmark_overlaps(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.first_word, round(r.share, 2)) for r in found} == {(1, 0, 0.83), (2, 30, 0.83)}
+
+
 def test_mixing_meets_its_limit_and_uses_every_document(spark):
     texts = {i: " ".join(prose(i, 50)) for i in range(400)}
     docs = frame(spark, texts).withColumn("source", F.when(F.col("doc_id") < 300, "big").when(F.col("doc_id") < 390, None)

@@ -56,7 +56,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_share: float =
     lie apart, as when lines were cut out of the item or put into it. A stretch has
     ``MIN_STRETCH`` words or more and goes on over single changed words.
     ``share`` is the part of the item's words found, and ``first_word`` counts the
-    words before the place where the item begins, going by its best stretch.
+    words before the place where the item begins, going by its best stretch; it is 0
+    where the document opens inside the item.
     Items of fewer than eight words are not searched. Case and punctuation do not
     matter. Null and empty texts hold nothing, and rows without an id are not searched.
     """
@@ -68,12 +69,14 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_share: float =
     texts = (docs.where("doc_id is not null and text is not null")
              .select(F.col("doc_id").alias("id"), _words(F.col("text")).alias("words")))
     hits = (_seeds(texts).join(known(lookup), "seed")
-            .select("id", "item_id", (F.col("at") - F.col("item_at")).alias("first_word"))
-            .where("first_word >= 0").distinct()
+            .select("id", "item_id", (F.col("at") - F.col("item_at")).alias("first_word")).distinct()
             .join(known(items.select(F.col("id").alias("item_id"), F.col("words").alias("item"))), "item_id"))
     # One character for each word of the item: 1 where the document has the same word.
+    # Words of the item that would stand before the document meet empty ones.
+    missing = F.greatest(-F.col("first_word"), F.lit(0))
     mask = F.array_join(F.zip_with(
-        "item", F.slice("words", F.col("first_word") + 1, F.size("item")),
+        "item", F.concat(F.array_repeat(F.lit(""), missing),
+                         F.slice("words", F.greatest("first_word", F.lit(0)) + 1, F.size("item") - missing)),
         lambda a, b: F.when(a == b, "1").otherwise("0")), "")
     laid = (docs.where("doc_id is not null").select(F.col("doc_id").alias("id"), "text").join(hits, "id")
             .withColumn("words", _words(F.col("text")))
@@ -93,4 +96,4 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_share: float =
                            lambda all_, m: F.zip_with(all_, F.split(m, ""), lambda a, b: F.greatest(a, b)))
     return (found.withColumn("share", _matches(F.array_join(together, "")) / F.col("size"))
             .where((F.col("share") >= min_share) | (F.col("run") >= min_run))
-            .select("doc_id", "item_id", "first_word", "share"))
+            .select("doc_id", "item_id", F.greatest("first_word", F.lit(0)).alias("first_word"), "share"))

@@ -91,6 +91,16 @@ def test_near_duplicates_form_classes(spark, odd_texts):
     assert all(classes[i] == i for i in (1, 2, 3, 8, 9))
 
 
+def test_near_duplicates_are_found_among_texts_with_a_common_passage(spark):
+    passage = prose(700, 110)
+    texts = {i: passage + prose(1000 + i, 90) for i in range(600)}
+    for i in range(4):
+        texts[600 + i] = [*texts[i][:150], "changed", *texts[i][151:]]
+    docs = frame(spark, {i: " ".join(words) for i, words in texts.items()})
+    classes = {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()}
+    assert classes == {i: i - 600 if i >= 600 else i for i in texts}
+
+
 def test_benchmark_items_are_found_despite_a_changed_word(spark, odd_texts):
     items = [(i, " ".join(prose(500 + i, 25))) for i in range(5)] + [(9, None), (10, "too short")]
     changed = items[1][1].split()

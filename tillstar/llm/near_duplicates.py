@@ -5,6 +5,11 @@ the shingle occurs in it times a damped inverse document frequency. Improved
 consistent weighted sampling draws samples that two documents share with a
 probability equal to their weighted Jaccard similarity. Bands of samples put
 likely copies into common buckets; the exact weighted similarity then decides.
+
+Most copies are settled by comparing each bucket with its most typical member.
+For what is left, two documents can only be similar enough if they share one of
+their rarest shingles, so these lead to every remaining pair of a bucket, and
+texts that only have a common passage are not compared.
 """
 
 from __future__ import annotations
@@ -28,8 +33,6 @@ BANDS, BAND_SIZE = 12, 3
 DEPTH, WIDTH_BITS = 4, 16
 # Shingles rarer than this share of all documents weigh the same.
 COMMON_SHARE = 0.1
-# Share of compared pairs that must be links for another round.
-MIN_YIELD = 0.002
 
 _ODD = at.mix(np.arange(1, 1000, dtype=np.uint64)) | np.uint64(1)
 
@@ -49,15 +52,18 @@ def _shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class ShingleWeights:
-    """Inverse document frequencies by sketch cell."""
+    """Shares of the documents that hold a shingle, by sketch cell."""
 
     table: np.ndarray
 
-    def weigh(self, keys: np.ndarray, times: np.ndarray) -> np.ndarray:
-        rarity = np.zeros(len(keys), dtype=np.float32)
+    def shares(self, keys: np.ndarray) -> np.ndarray:
+        share = np.ones(len(keys), dtype=np.float32)
         for row, cell in zip(self.table, _cells(keys)):
-            np.maximum(rarity, row[cell], out=rarity)
-        return rarity * times.astype(np.float32)
+            np.minimum(share, row[cell], out=share)
+        return share
+
+    def weigh(self, keys: np.ndarray, times: np.ndarray) -> np.ndarray:
+        return (1 - np.log(np.maximum(self.shares(keys), np.float32(COMMON_SHARE)))) * times.astype(np.float32)
 
 
 def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,8 +82,7 @@ def shingle_weights(docs: DataFrame) -> ShingleWeights:
     parts = docs.select("text").mapInArrow(_count_shingles, "docs long, counts binary").rdd
     total, counts = (parts.map(lambda r: (r.docs, np.frombuffer(r.counts, np.int64)))
                      .treeReduce(lambda a, b: (a[0] + b[0], a[1] + b[1])))
-    share = np.clip(counts.reshape(DEPTH, -1) / max(total, 1), COMMON_SHARE, 1)
-    return ShingleWeights((1 - np.log(share)).astype(np.float32))
+    return ShingleWeights(np.clip(counts.reshape(DEPTH, -1) / max(total, 1), 1e-12, 1).astype(np.float32))
 
 
 def _gamma_quantiles(size: int = 1 << 16) -> np.ndarray:
@@ -121,15 +126,16 @@ def _samples(keys: np.ndarray, weights: np.ndarray, first: np.ndarray) -> np.nda
 
 
 def _sign(weights: ShingleWeights):
-    """Task function: content hash and band hashes of each document; null without words."""
+    """Task function: content hash, band hashes and how common its shingles are, for each document; null without words."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in at.small_batches(batches, "text", 1 << 18):
             keys, row, times = _shingle_sets(batch.column("text"))
             first = np.flatnonzero(np.diff(row, prepend=-1))
-            content, bands = [None] * batch.num_rows, [None] * batch.num_rows
+            content, bands, typical = ([None] * batch.num_rows for _ in range(3))
             if len(first):
                 drawn = _samples(keys, weights.weigh(keys, times), first)
+                common = np.add.reduceat(np.log(weights.shares(keys)), first) / np.diff(np.append(first, len(keys)))
                 joint = np.zeros((BANDS, len(first)), dtype=np.uint64)
                 for k in range(BAND_SIZE):
                     joint = joint * at.STEP + drawn[k::BAND_SIZE]
@@ -139,13 +145,38 @@ def _sign(weights: ShingleWeights):
                 for i, r in enumerate(row[first].tolist()):
                     content[r] = f"{both[0][i]} {both[1][i]}"
                     bands[r] = joint[:, i].astype(np.int64)
+                    typical[r] = float(common[i])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(content, pa.string()), pa.array(bands, pa.list_(pa.int64()))],
-                names=["id", "content", "bands"])
+                [batch.column("doc_id"), pa.array(content, pa.string()), pa.array(bands, pa.list_(pa.int64())),
+                 pa.array(typical, pa.float64())], names=["id", "content", "bands", "typical"])
 
     return sign
 
 
+def _rarest(weights: ShingleWeights, threshold: float):
+    """Task function: the rarest shingles of each text, its weight, and the weight from each of them on.
+
+    With all shingles in one order, what two texts share lies from their first
+    common shingle on. At a similarity of ``threshold`` that is at least this part
+    of either text, so the first common shingle is among the ones returned.
+    """
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in at.small_batches(batches, "text"):
+            keys, row, times = _shingle_sets(batch.column("text"))
+            order = np.lexsort((keys, weights.shares(keys), row))
+            keys, row, weight = keys[order], row[order], weights.weigh(keys, times)[order].astype(np.float64)
+            total = np.bincount(row, weights=weight, minlength=batch.num_rows)
+            rest = np.cumsum(total)[row] - np.cumsum(weight) + weight
+            kept = np.flatnonzero(rest >= threshold * total[row] - 1e-3)
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(name).take(pa.array(row[kept])) for name in ("id", "label")),
+                 pa.array(keys[kept].astype(np.int64)), pa.array(rest[kept]), pa.array(total[row[kept]])],
+                names=["id", "label", "shingle", "rest", "total"])
+
+    return rarest
+
+
 def _measure(weights: ShingleWeights):
     """Task function: weighted Jaccard similarity of text pairs."""
 
@@ -178,66 +209,53 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     an id, are alone in their class. Texts of fewer than five words match only
     as a whole.
 
-    Each round draws one or two members of every bucket and compares them with one
-    member of each other group that is connected already. At first every document
-    is a group of its own, so a bucket of many copies costs a few comparisons per
-    member, never all pairs. Rounds end when fewer than ``MIN_YIELD`` of the pairs
-    compared are new links: what is left are texts that only share passages.
+    A bucket of many copies costs one comparison per member, not all pairs: members
+    that are connected by then are not compared again.
     """
     docs = docs.select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
     weights = shingle_weights(docs)
     signed = stored(docs.mapInArrow(
-        _sign(weights), f"id {kind}, content string, bands array<long>"), "signatures")
+        _sign(weights), f"id {kind}, content string, bands array<long>, typical double"), "signatures")
     texts_of = signed.where("content is not null and id is not null")
-    originals = texts_of.groupBy("content").agg(F.min("id").alias("original"), F.first("bands").alias("bands"))
-    members = originals.select(F.col("original").alias("id"), F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = stored(members.join(shared, "bucket"), "buckets")
+    originals = texts_of.groupBy("content").agg(
+        F.min("id").alias("original"), F.first("bands").alias("bands"), F.first("typical").alias("typical"))
+    members = originals.select(F.col("original").alias("id"), "typical", F.explode("bands").alias("bucket"))
+    centres = (members.groupBy("bucket").agg(F.count("*").alias("n"), F.max(F.struct("typical", "id")).alias("centre"))
+               .where("n > 1").select("bucket", F.col("centre.id").alias("centre")))
+    members = stored(members.join(centres, "bucket").select("bucket", "id", "centre"), "buckets")
     texts = stored(docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id")
                    .dropDuplicates(["doc_id"]), "texts")
-    labels = members.select("id", F.col("id").alias("label")).distinct()
-    tried = links = None
-    side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
-    turn = 0
-    while True:
-        labelled = members.join(labels, "id")
-        draws = (labelled.groupBy("bucket")
-                 .agg(F.array_distinct(F.array(*[
-                     F.min_by(F.struct("id", "label"), F.xxhash64("id", F.lit(turn), F.lit(n)))
-                     for n in range(2 if turn else 1)])).alias("drawn"),
-                      F.min("label").alias("low"), F.max("label").alias("high"))
-                 .where("low < high").select("bucket", F.inline("drawn").alias("other", "other_label")))
-        singles = labelled.groupBy("bucket", "label").agg(
-            F.min_by("id", F.xxhash64("id", F.lit(turn), F.lit("member"))).alias("id"))
-        pairs = (singles.join(draws, "bucket").where("label <> other_label")
-                 .select(F.col("id").alias("a"), F.col("other").alias("b")).distinct())
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        measured = stored(
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        """Those of the ``pairs`` (a, b) that are similar enough."""
+        side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        return stored(
             pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
-            .mapInArrow(_measure(weights), f"a {kind}, b {kind}, similarity double"), "pairs")
-        found = measured.where(F.col("similarity") >= threshold).select("a", "b")
-        compared, linked = measured.agg(F.count("*"), F.count_if(F.col("similarity") >= threshold)).first()
-        if not linked:
-            break
-        turn += 1
-        tried = measured.select("a", "b") if tried is None else tried.union(measured.select("a", "b"))
-        links = found if links is None else links.union(found)
-        # Groups take the label of a group they are linked to; components() settles the rest at the end.
-        of = lambda name: labels.select(F.col("id").alias(name), F.col("label").alias(f"label_{name}"))
-        moves = (found.join(of("a"), "a").join(of("b"), "b").groupBy(F.col("label_a").alias("label"))
-                 .agg(F.min("label_b").alias("next")))
-        labels = stored(labels.join(moves, "label", "left")
-                        .select("id", F.coalesce("next", "label").alias("label")), "labels")
-        if linked < MIN_YIELD * compared:
-            break
-
-    originals = originals.select("content", "original")
-    if links is not None:
-        joined = components(links)
-        originals = (originals.join(joined, F.col("original") == F.col("id"), "left")
-                     .select("content", F.coalesce("label", "original").alias("original")))
+            .mapInArrow(_measure(weights), f"a {kind}, b {kind}, similarity double")
+            .where(F.col("similarity") >= threshold).select("a", "b"), "pairs")
+
+    links = linked(members.where("id <> centre").select(F.col("id").alias("a"), F.col("centre").alias("b")))
+    groups = members.join(components(links), "id", "left").select("bucket", "id", F.coalesce("label", "id").alias("label"))
+    mixed = groups.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    unsettled = groups.join(mixed, "bucket").select("id", "label").distinct()
+    shingles = stored(
+        texts.join(unsettled, F.col("doc_id") == F.col("id")).select("id", "label", "text")
+        .mapInArrow(_rarest(weights, threshold), f"id {kind}, label {kind}, shingle long, rest double, total double"),
+        "shingles")
+    # The largest group at a shingle meets the others but not itself.
+    largest = (shingles.groupBy("shingle", "label").agg(F.count("*").alias("n")).groupBy("shingle")
+               .agg(F.max_by("label", F.struct("n", "label")).alias("largest"), F.count("*").alias("groups"))
+               .where("groups > 1").select("shingle", "largest"))
+    shared = shingles.join(largest, "shingle")
+    enough = threshold / (1 + threshold) * (F.col("x.total") + F.col("y.total")) - 1e-3
+    pairs = shared.where("label <> largest").alias("x").join(
+        shared.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.label") != F.col("y.label"))
+        & (F.least("x.rest", "y.rest") >= enough))
+    joined = components(links.union(linked(pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))))
+    originals = (originals.join(joined, F.col("original") == F.col("id"), "left")
+                 .select("content", F.coalesce("label", "original").alias("original")))
     return (signed.select("id", "content").join(originals, "content", "left")
             .select(F.col("id").alias("doc_id"),
                     F.when(F.col("id").isNotNull(), F.coalesce("original", "id")).alias("class_id")))

@@ -169,6 +169,15 @@ def test_licenses_lie_whole_in_a_window(spark, odd_texts):
     assert {r.doc_id for r in found} == set(range(100, 140)) and {r.license for r in found} == {"MPL-2.0"}
 
 
+def test_short_notices_and_license_versions(spark):
+    lines = {1: "All rights reserved.", 2: "under the GNU General Public License, version 2.", 3: "Licensed under CC BY-SA 4.0.",
+             4: "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, "
+                "either version 3 of the License, or later"}
+    docs = frame(spark, {i: " ".join(prose(i, 20)) + f" {line} " + " ".join(prose(i, 20)) for i, line in lines.items()})
+    assert {(r.doc_id, r.license) for r in find_licenses(docs).collect()} == {
+        (1, "All rights reserved"), (2, "GPL-2.0"), (3, "CC-BY-SA-4.0"), (4, "LGPL-3.0")}
+
+
 def test_secret_filter_rejects_look_alikes(spark):
     # Made up for the test: random values after a password, digests after a commit.
     value = F.substring(F.sha2(F.col("id").cast("string"), 256), 1, 24)

@@ -33,34 +33,47 @@ NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
                    "except in compliance with the License. You may obtain a copy of the License at"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    # Short enough that another version or a sister license stays under the needed share.
+    *[(f"{short}-{version}.0", f"GNU {name}General Public License, version {version}.")
+      for short, name, version in (("GPL", "", 2), ("GPL", "", 3), ("LGPL", "Lesser ", 3), ("AGPL", "Affero ", 3))],
+    ("LGPL-2.1", "GNU Lesser General Public License, version 2.1."),
+    *[(spdx, f"terms of the GNU {name}General Public License as published by the Free Software Foundation{mark} "
+             f"either version {version} of the License")
+      for spdx, name, version in (("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"), ("LGPL-2.1", "Lesser ", "2.1"),
+                                  ("LGPL-3.0", "Lesser ", "3"), ("AGPL-3.0", "Affero ", "3")) for mark in ",;"],
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted "
             "provided that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-SA-4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    ("All rights reserved", "All rights reserved."),
+    ("All rights reserved", "All rights reserved"),
 ]
 
 
-def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Shingle hashes of a batch in order, and the number before each row."""
     data, rows = at.text_bytes(texts)
     starts, ends, first = at.word_spans(data, rows)
-    hashes, row = at.shingles(at.span_hashes(at.running_hash(at.LOWER[data]), starts, ends), first, SHINGLE_WORDS)
+    hashes, row = at.shingles(at.span_hashes(at.running_hash(at.LOWER[data]), starts, ends), first, size)
     return hashes, np.searchsorted(row, np.arange(len(texts) + 1))
 
 
-def _compile(templates: list[tuple[str, str]]) -> dict[int, list[tuple[str, frozenset, np.ndarray]]]:
-    """Templates by window step: the power of two from their number of shingles up."""
-    hashes, first = _shingles(pa.array([text for _, text in templates]))
+def _compile(templates: list[tuple[str, str]]) -> dict[tuple[int, int], list[tuple[str, frozenset, np.ndarray]]]:
+    """Templates by shingle size and window step: the power of two from their number of shingles up."""
     steps: dict = {}
-    for (name, _), begin, end in zip(templates, first[:-1], first[1:]):
-        own = hashes[begin:end]
-        if len(own):
+    for name, text in templates:
+        size = min(SHINGLE_WORDS, len(text.split()))
+        if size:
+            own, _ = _shingles(pa.array([text]), size)
             least = np.array([(own * factor).min() for factor in _FACTORS])
-            steps.setdefault(1 << int(len(own) - 1).bit_length(), []).append((name, frozenset(own.tolist()), least))
+            steps.setdefault((size, 1 << int(len(own) - 1).bit_length()), []).append(
+                (name, frozenset(own.tolist()), least))
     return steps
 
 
@@ -75,16 +88,17 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
     ``templates`` are (license, notice) pairs, by default ``NOTICES``. A license
     counts where ``min_containment`` of a notice's five-word shingles lie in one
     window; ``first_word`` is the word at which the best window begins. Case and
-    white space do not matter. A notice of fewer than five words must be the whole
-    text. Null and empty texts hold none, and repeated rows are searched each.
+    white space do not matter. A notice of fewer than five words must stand in the
+    text as a whole. Null and empty texts hold none, and repeated rows are searched each.
     """
     steps = _compile(NOTICES if templates is None else templates)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in at.small_batches(batches, "text", 1 << 19):
-            hashes, first = _shingles(batch.column("text"))
+            by_size = {size: _shingles(batch.column("text"), size) for size in {size for size, _ in steps}}
             best: dict = {}
-            for step, group in steps.items():
+            for (size, step), group in steps.items():
+                hashes, first = by_size[size]
                 if not len(hashes):
                     continue
                 count = -(-np.diff(first) // step)

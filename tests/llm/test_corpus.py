@@ -13,7 +13,7 @@ from tillstar.llm.license_scan import find_licenses
 from tillstar.llm.line_dedup import drop_repeated_lines
 from tillstar.llm.near_duplicates import near_duplicate_classes
 from tillstar.llm.quality_rules import judge_quality, language_references
-from tillstar.llm.secret_scan import find_secrets, train_secret_filter
+from tillstar.llm.secret_scan import candidates, find_secrets, train_secret_filter
 from tillstar.llm.source_mixing import mix_sources
 from tillstar.llm.token_counts import prefix_token_counts, token_counts
 from tillstar.llm.toxicity import train_toxicity
@@ -178,6 +178,15 @@ def test_short_notices_and_license_versions(spark):
         (1, "All rights reserved"), (2, "GPL-2.0"), (3, "CC-BY-SA-4.0"), (4, "LGPL-3.0")}
 
 
+def test_secret_candidates_have_a_row_for_each_place(spark):
+    # Made up for the test.
+    value = "a1b2c3d4e5f6a7b8c9d0"
+    text = f"é commit {value} and password={value}"
+    rows = candidates(frame(spark, {1: text, 2: None, 3: ""}), ["doc_id"]).collect()
+    assert [(r.place, r.value) for r in rows] == [(10, value), (text.index("=") + 2, value)]
+    assert rows[1].context.endswith("password=")
+
+
 def test_secret_filter_rejects_look_alikes(spark):
     # Made up for the test: random values after a password, digests after a commit.
     value = F.substring(F.sha2(F.col("id").cast("string"), 256), 1, 24)

@@ -39,11 +39,19 @@ def _share_removed(value: Column, pattern: str) -> Column:
 def candidates(texts: DataFrame, keep: list[str]) -> DataFrame:
     """Columns ``keep`` and one row per candidate: its place in the text, value and context."""
     found = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
-    located = texts.select(*keep, "text", F.explode(F.array_distinct(found)).alias("value"))
+    # Each candidate begins after the one before it and the text between them.
+    steps = F.transform("found", lambda value, i: F.length(F.get("between", i)) + F.when(i == 0, 1).otherwise(
+        F.length(F.get("found", i - 1))))
+    places = F.aggregate(steps, F.array().cast("array<int>"), lambda done, step: F.concat(
+        done, F.array(step + F.coalesce(F.get(done, F.size(done) - 1), F.lit(0)))))
+    located = (texts.select(*keep, "text", found.alias("found")).where(F.size("found") > 0)
+               .withColumn("between", F.split("text", CANDIDATE))
+               .select(*keep, "text", F.inline(F.arrays_zip(places.alias("place"), F.col("found").alias("value"))))
+               .toDF(*keep, "text", "place", "value"))
     return located.select(
-        *keep, (F.instr("text", F.col("value"))).alias("place"), "value",
-        F.substring("text", F.greatest(F.instr("text", F.col("value")) - CONTEXT, F.lit(1)),
-                    F.least(F.instr("text", F.col("value")) - 1, F.lit(CONTEXT))).alias("context"))
+        *keep, "place", "value",
+        F.substring("text", F.greatest(F.col("place") - CONTEXT, F.lit(1)),
+                    F.least(F.col("place") - 1, F.lit(CONTEXT))).alias("context"))
 
 
 def with_features(found: DataFrame) -> DataFrame:
@@ -73,8 +81,8 @@ def find_secrets(docs: DataFrame, model: PipelineModel, threshold: float = 0.5)
     """Candidates of ``docs`` (doc_id, text) with the forest's verdict.
 
     Returns doc_id, place (of the first character, from 1), length, value_sha256
-    (the value itself is not repeated), score and is_secret. A value counts once
-    per row, at its first place. Null and empty texts have no candidates.
+    (the value itself is not repeated), score and is_secret. A value that
+    stands in a text several times has a row for each place. Null and empty texts have no candidates.
     """
     scored = model.transform(with_features(candidates(docs.select("doc_id", "text"), ["doc_id"])))
     score = vector_to_array("probability")[1]

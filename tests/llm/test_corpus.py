@@ -180,10 +180,10 @@ def test_short_notices_and_license_versions(spark):
 
 def test_secret_candidates_have_a_row_for_each_place(spark):
     # Made up for the test.
-    value = "a1b2c3d4e5f6a7b8c9d0"
-    text = f"é commit {value} and password={value}"
+    value, long = "a1b2c3d4e5f6a7b8c9d0", "k9" * 400
+    text = f"é commit {value} and password={value}\n{long}"
     rows = candidates(frame(spark, {1: text, 2: None, 3: ""}), ["doc_id"]).collect()
-    assert [(r.place, r.value) for r in rows] == [(10, value), (text.index("=") + 2, value)]
+    assert [(r.place, r.value) for r in rows] == [(10, value), (text.index("=") + 2, value), (text.index(long) + 1, long)]
     assert rows[1].context.endswith("password=")
 
 

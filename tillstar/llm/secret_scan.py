@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A run of 16 characters or more with a digit that is not part of a mail address.
-CANDIDATE = r"(?<![A-Za-z0-9+/_.\-])(?=[A-Za-z+/_.\-]{0,80}[0-9])[A-Za-z0-9+/_.\-]{16,512}+(?!@)"
+CANDIDATE = r"(?<![A-Za-z0-9+/_.\-])(?=[A-Za-z+/_.\-]{0,80}[0-9])[A-Za-z0-9+/_.\-]{16,}+(?!@)"
 # Characters before a candidate that are looked at.
 CONTEXT = 40
 

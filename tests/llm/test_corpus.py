@@ -143,6 +143,11 @@ def test_mixing_meets_its_limit_and_uses_every_document(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mixing_uses_documents_without_words(spark):
+    docs = frame(spark, {i: "some words" if i < 5 else "" for i in range(100)}).withColumn("source", F.lit("one"))
+    assert {r.doc_id for r in mix_sources(docs).collect()} == set(range(100))
+
+
 def test_toxicity_separates_held_out_texts(spark):
     rng = random.Random(5)
     texts = {i: " ".join(prose(i, 60)) + (" you utter blockhead" if i % 4 == 0 else "") for i in range(400)}

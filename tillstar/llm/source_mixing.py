@@ -110,6 +110,9 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = 2.0, entropy: float
     start = F.col("before") + F.col("running") - F.col("n_tokens")
     uses = (F.when(F.col("tokens") == 0, 1)
             .otherwise(F.ceil((F.col("quota") - F.col("start")) / F.col("tokens"))).cast("int"))
+    if budget_tokens is None:
+        # Documents without tokens can start where the quota ends.
+        uses = F.greatest(uses, F.lit(1))
     reached = (F.col("repeat") * F.col("tokens") + F.col("start")) / F.greatest("quota", F.lit(1))
     return (dealt.withColumn("running", F.sum("n_tokens").over(within))
             .join(before, F.col("source").eqNullSafe(F.col("name")) & (F.col("group") == F.col("part")))

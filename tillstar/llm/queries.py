@@ -12,11 +12,14 @@ from tillstar.llm.decontamination import benchmark_overlaps
 from tillstar.llm.license_scan import find_licenses
 from tillstar.llm.line_dedup import drop_repeated_lines
 from tillstar.llm.near_duplicates import near_duplicate_classes
+from tillstar.llm.sharding import deal_into_shards
 from tillstar.llm.source_mixing import mix_sources
 from tillstar.llm.token_counts import token_counts
 from tillstar.llm.toxicity import train_toxicity
+from tillstar.llm.vector_codes import codebook_digest, compress_vectors
 
 TOKEN_LIMIT = 4096
+SHARDS = 16
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -81,3 +84,18 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     pages = _table(spark, source_dir, "pages")
     folder = warc.archive_folder(pages)
     return warc.read_records(warc.write_archives(pages, folder), folder).drop("payload", "url")
+
+
+def sharded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The shard of every document, now and with one shard more, and its number there."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, source_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("key").alias("law"))
+    return deal_into_shards(docs, "doc_id", SHARDS)
+
+
+def vector_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Eight-part codes of all embeddings, with their errors and the digest of the codebooks."""
+    coded, books = compress_vectors(_table(spark, source_dir, "embeddings"))
+    return coded.select("vec_id", "code", "error", "label_error", F.lit(codebook_digest(books)).alias("codebooks_sha256"))

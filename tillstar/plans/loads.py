@@ -8,6 +8,7 @@ what was stored, read back.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,16 @@ from tillstar.functions.keys import ZERO_UUID
 from tillstar.operators import dimensions, facts, staging
 from tillstar.operators.joins import bounded_broadcast
 from tillstar.plans.common import DEFAULT_DAY, DEFAULT_LOAD_TS
-from tillstar.plans.warehouse import Warehouse, facts_with_dimensions, load_range
+from tillstar.plans.warehouse import (
+    Warehouse,
+    control_totals,
+    day_range,
+    facts_with_dimensions,
+    load_range,
+    merge_day,
+)
 from tillstar.session import scratch_root
-from tillstar.sources.tables import Sources, day_slice
+from tillstar.sources.tables import Sources
 
 MERGE_DAY = dt.date(2024, 1, 1)
 BACKFILL_START = dt.date(2024, 1, 1)
@@ -140,28 +148,29 @@ def backfill_range(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_control_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per day of a backfill: staged and fact row counts and amounts, and whether they agree."""
-    wh = backfilled(spark, source_dir)
-    staged = day_slice(wh.sales_transactions(), "order_date", BACKFILL_START, BACKFILL_END) \
-        .groupBy("order_date").agg(F.count(F.lit(1)).alias("staged_rows"),
-                                   F.coalesce(F.sum("subtotal"), F.lit(0)).cast("decimal(28,2)")
-                                   .alias("staged_subtotal"))
-    fact = day_slice(wh.fact_sales(), "order_date", BACKFILL_START, BACKFILL_END) \
-        .groupBy("order_date").agg(F.count(F.lit(1)).alias("fact_rows"),
-                                   F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)")
-                                   .alias("fact_amount"))
-    out = staged.join(fact, "order_date", "left")
-    out = out.select(
-        "order_date", "staged_rows", F.coalesce("fact_rows", F.lit(0)).alias("fact_rows"),
-        "staged_subtotal", F.coalesce("fact_amount", F.lit(0).cast("decimal(28,2)")).alias("fact_amount"))
-    same = (F.col("staged_rows") == F.col("fact_rows")) & (F.col("staged_subtotal") == F.col("fact_amount"))
-    return out.withColumn("matches", same.cast("int"))
+    """Per day of a backfill: staged and fact row counts and amounts, and whether they agree.
+
+    The load itself publishes nothing when a day differs; this is its record.
+    """
+    return control_totals(backfilled(spark, source_dir), day_range(BACKFILL_START, BACKFILL_END))
+
+
+def fact_totals_by_version(wh: Warehouse) -> DataFrame:
+    """Fact rows and their amount per published version and day; ``is_current`` marks the newest version."""
+    numbers = wh.store.published()
+    if not numbers:
+        raise ValueError(f"{wh.root} has no published version")
+    parts = [wh.at(n).fact_sales().groupBy("order_date").agg(
+        F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("amount"))
+        .select(F.lit(n).alias("version"), "order_date", "lines", "amount", F.lit(int(n == numbers[-1])).alias("is_current"))
+        for n in numbers]
+    return reduce(DataFrame.union, parts)
 
 
 def revenue_by_channel_version(spark: SparkSession, source_dir: str) -> DataFrame:
     """Net sales of a backfill attributed to the channel version valid on each sale's day."""
     wh = backfilled(spark, source_dir)
-    fact = day_slice(wh.fact_sales(), "order_date", BACKFILL_START, BACKFILL_END)
+    fact = wh.fact_sales(day_range(BACKFILL_START, BACKFILL_END))
     per_key = fact.groupBy("channel_key").agg(
         F.count(F.lit(1)).alias("lines"),
         F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("amount"))
@@ -338,7 +347,6 @@ LAYOUT_END = dt.date(2025, 3, 31)
 
 def dim_channel_rerun_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     """A week of stored daily channel merges with the last day run twice, read back."""
-    from tillstar.plans.warehouse import merge_day
     wh = Warehouse(spark, scratch_root(spark, "warehouse"))
     day = RERUN_FIRST
     while day <= RERUN_LAST:
@@ -353,8 +361,7 @@ def dim_channel_rerun_latest(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_layout_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows per stored (month, day) partition of a quarter of loaded facts."""
     wh = backfilled(spark, source_dir, LAYOUT_START, LAYOUT_END)
-    fact = wh.fact_sales(with_month=True)
-    return (day_slice(fact, "order_date", LAYOUT_START, LAYOUT_END)
+    return (wh.fact_sales(day_range(LAYOUT_START, LAYOUT_END), with_month=True)
             .groupBy("order_month", "order_date").agg(F.count(F.lit(1)).alias("rows")))
 
 

@@ -1,143 +1,198 @@
-"""The warehouse load: staging, dimensions and fact for one day or a range of days.
-
-``load_range`` is the one entry point. A range is processed in a single pass
-per table: order lines are read once, the channel history for all days of the
-range comes from one windowed pass over the daily channel rows, and each
-table gets one write. One day is simply a range of one day, so the daily load
-and the backfill give the same stored state.
-
-Every step is safe to repeat. Staging and fact days are replaced, never
-appended; the channel dimension is written as a new snapshot after rewinding
-the days being reloaded; a commit log records the days finished, so a load
-restarted after a failure skips what was committed and redoes the rest.
+"""The warehouse load: staging, dimensions and fact for any set of business days.
+
+All loads go through ``load_days``: it replaces the given days of both staging
+tables, brings the channel history up to date from the first of them through
+the latest loaded day, and replaces the facts of those days and of every later
+day whose channel keys changed. The daily load, a backfill and the reload of
+late rows differ only in the days they ask for, so they give the same state.
+
+A load works on a draft version (see ``tillstar.sinks.versions``). It is
+published with all its tables at once, and only if keys are unique and the
+control totals of staging and fact agree.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StructField
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from tillstar import schemas
 from tillstar.functions.calendar import month_key, parse_day
 from tillstar.operators import dimensions, facts, staging
 from tillstar.operators.joins import bounded_broadcast
+from tillstar.operators.orders import current_orders, latest_versions
+from tillstar.operators.quality import quarantine
 from tillstar.plans.common import CALENDAR_END, CALENDAR_START
-from tillstar.sinks.storage import (
-    CommitLog,
-    SnapshotStore,
-    path_exists,
-    read_partitioned,
-    refresh,
-    replace_days,
-)
+from tillstar.session import checkpoint_dir
+from tillstar.sinks.versions import TableStore, Version
 from tillstar.sources.tables import Sources, day_slice
 
+DAY = StructField("order_date", DateType())
+MONTH = StructField("order_month", IntegerType())
+
+
+class ControlTotalsError(ValueError):
+    """Raised when the stored fact does not hold exactly what was staged."""
+
+
+def day_range(start: dt.date, end: dt.date) -> list[dt.date]:
+    """All days of the inclusive range."""
+    return [start + dt.timedelta(days=n) for n in range((end - start).days + 1)]
+
+
+def on_days(column: str, days: list[dt.date]) -> Column:
+    """Whether ``column`` is one of ``days``; a plain range where they are consecutive."""
+    first, last = min(days), max(days)
+    within = F.col(column).between(F.lit(first), F.lit(last))
+    return within if len(set(days)) == (last - first).days + 1 else within & F.col(column).isin(sorted(set(days)))
+
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Folder layout of the stored staging and warehouse tables under ``root``."""
+    """The stored staging and warehouse tables under ``root``.
+
+    It reads the newest published version; ``at`` gives one that keeps to a
+    certain version, and ``draft`` one that a load changes.
+    """
 
     spark: SparkSession
     root: str
-
-    def path(self, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{table}"
+    pinned: Version | None = None
 
     @property
-    def dim_channel_store(self) -> SnapshotStore:
-        return SnapshotStore(self.spark, self.path("dim_channel"), schemas.DIM_CHANNEL)
+    def store(self) -> TableStore:
+        return TableStore(self.spark, self.root)
 
     @property
-    def commits(self) -> CommitLog:
-        return CommitLog(self.spark, self.path("_commits"))
+    def version(self) -> Version:
+        return self.store.version() if self.pinned is None else self.pinned
+
+    def at(self, number: int | None = None) -> Warehouse:
+        """The warehouse as published under ``number`` (by default the newest), whatever loads follow."""
+        return replace(self, pinned=self.store.version(number))
+
+    @contextmanager
+    def draft(self, fresh: bool = False) -> Iterator[Warehouse]:
+        """A warehouse to load into; what was written is published when the block ends without an error."""
+        with self.store.change(fresh) as version:
+            yield replace(self, pinned=version)
+
+    def loaded_days(self) -> dict[dt.date, str]:
+        """The days loaded so far, each with the time of the newest order version its load knew."""
+        return {dt.date.fromisoformat(d): mark for d, mark in self.version.notes.get("days", {}).items()}
 
     # ---- readers ----------------------------------------------------------------
 
-    def sales_transactions(self) -> DataFrame:
-        return read_partitioned(self.spark, self.path("stg_sales_transactions"),
-                                schemas.STG_SALES_TRANSACTIONS, [StructField("order_date", DateType())])
+    def _by_day(self, table: str, contract: StructType, partitions: tuple[StructField, ...],
+                days: Iterable[dt.date] | None) -> DataFrame:
+        wanted = None if days is None else {str(d) for d in days}
+        return self.store.read(self.version, table, contract, partitions,
+                               None if wanted is None else lambda values: values["order_date"] in wanted)
 
-    def channel_performance(self) -> DataFrame:
-        return read_partitioned(self.spark, self.path("stg_channel_performance"),
-                                schemas.STG_CHANNEL_PERFORMANCE, [StructField("order_date", DateType())])
+    def sales_transactions(self, days: Iterable[dt.date] | None = None) -> DataFrame:
+        """Staged sales lines, of all or some ``days``."""
+        return self._by_day("stg_sales_transactions", schemas.STG_SALES_TRANSACTIONS, (DAY,), days)
 
-    def fact_sales(self, with_month: bool = False) -> DataFrame:
+    def channel_performance(self, days: Iterable[dt.date] | None = None) -> DataFrame:
+        return self._by_day("stg_channel_performance", schemas.STG_CHANNEL_PERFORMANCE, (DAY,), days)
+
+    def fact_sales(self, days: Iterable[dt.date] | None = None, with_month: bool = False) -> DataFrame:
         """The stored fact; ``with_month`` keeps the ``order_month`` partition column."""
-        parts = [StructField("order_month", IntegerType()), StructField("order_date", DateType())]
-        contract = schemas.StructType(schemas.FACT_SALES.fields + [parts[0]])
-        df = read_partitioned(self.spark, self.path("fact_sales"), contract, parts)
-        cols = [f.name for f in schemas.FACT_SALES.fields] + (["order_month"] if with_month else [])
-        return df.select(*cols)
+        contract = StructType([*schemas.FACT_SALES.fields, MONTH])
+        fact = self._by_day("fact_sales", contract, (MONTH, DAY), days)
+        return fact if with_month else fact.drop("order_month")
 
     def dim_product(self) -> DataFrame:
-        return self.spark.read.schema(schemas.DIM_PRODUCT).parquet(self.path("dim_product"))
+        return self.store.read(self.version, "dim_product", schemas.DIM_PRODUCT)
 
     def dim_date(self) -> DataFrame:
-        return self.spark.read.schema(schemas.DIM_DATE).parquet(self.path("dim_date"))
+        return self.store.read(self.version, "dim_date", schemas.DIM_DATE)
 
     def dim_channel(self, sources: Sources | None = None) -> tuple[DataFrame, dt.date | None]:
-        """The newest committed channel dimension and the day it is loaded through.
+        """The channel dimension and the day it is loaded through.
 
-        Before the first load the dimension is the stored ``channel_versions``
-        table of the extract, loaded through no known day.
+        Before the first load it is the ``channel_versions`` table of the extract,
+        loaded through no known day.
         """
-        latest = self.dim_channel_store.latest()
-        if latest is not None:
-            return latest
+        version = self.version
+        if "dim_channel" in version.tables:
+            return (self.store.read(version, "dim_channel", schemas.DIM_CHANNEL),
+                    parse_day(version.notes.get("channels_through")))
         if sources is None:
             raise ValueError("no stored channel dimension and no sources to start from")
         return schemas.conform(sources.channel_versions(), schemas.DIM_CHANNEL), None
 
 
-# ---- the individual loads ---------------------------------------------------------
+# ---- the individual loads, each into a draft -------------------------------------------
+
+def _replace_days(wh: Warehouse, table: str, rows: DataFrame, days: list[dt.date], keys: tuple[str, ...],
+                  sort_by: tuple[str, ...], month: bool = False) -> None:
+    """Put ``rows`` in place of the given days of ``table``; refuse repeated or NULL keys."""
+    wanted = {str(d) for d in days}
+    parts = ("order_month", "order_date") if month else ("order_date",)
+    wh.store.write(wh.pinned, table, rows, parts, sort_by, replaced=lambda values: values["order_date"] in wanted)
+    written = {"stg_sales_transactions": wh.sales_transactions, "stg_channel_performance": wh.channel_performance,
+               "fact_sales": wh.fact_sales}[table](days)
+    schemas.require_unique_keys(written, keys, table)
 
-def require_valid_history(dimension: DataFrame) -> None:
-    """Refuse to publish a channel dimension with broken type 2 history."""
-    problems = dimensions.scd2_violations(dimension).limit(5).collect()
-    if problems:
-        raise ValueError(f"channel history is broken, not published: {[tuple(r) for r in problems]}")
 
+def order_versions(headers: DataFrame, days: list[dt.date]) -> DataFrame:
+    """All versions of the orders that have some version dated on one of ``days``."""
+    return headers.join(headers.where(on_days("order_date", days)).select("order_id").distinct(), "order_id", "left_semi")
 
-def load_staging(sources: Sources, wh: Warehouse, start: dt.date, end: dt.date,
-                 load_ts: dt.datetime | None = None, headers: DataFrame | None = None) -> list[dt.date]:
-    """Replace the days ``start``..``end`` of both staging tables.
 
-    Both tables fold the same order versions, so the versions of the range's
-    orders are narrowed once and checkpointed to the shared checkpoint folder.
-    Returns the days outside the range that can hold the range's line keys.
+def load_staging(sources: Sources, wh: Warehouse, days: list[dt.date], load_ts: dt.datetime | None = None,
+                 headers: DataFrame | None = None) -> None:
+    """Replace ``days`` of both staging tables.
+
+    Both fold the same order versions, so these are narrowed once and
+    checkpointed. The load is refused if one of its lines is also stored on a
+    day that stays as it is; that happens when an order moved and its old day is
+    not among ``days``.
     """
-    from tillstar.operators.orders import versions_in_range
-    from tillstar.session import checkpoint_dir
     headers = sources.order_headers() if headers is None else headers
     checkpoint_dir(wh.spark)
-    headers = versions_in_range(headers, start, end).checkpoint(eager=True)
-    lines = staging.sales_transactions(headers, sources.order_lines(), sources.products(),
-                                       sources.channels(), start, end, load_ts)
-    other_days = other_version_days(headers, start, end)
-    replace_days(wh.spark, lines, wh.path("stg_sales_transactions"), schemas.STG_SALES_TRANSACTIONS,
-                 day_col="order_date", start=start, end=end, keys=schemas.KEYS["stg_sales_transactions"],
-                 sort_by=("order_id", "order_item_id"), other_days=other_days)
-    perf = staging.channel_performance(headers, sources.channels(), start, end, load_ts)
-    # The day is part of this table's key, so no kept day can hold the batch's keys.
-    replace_days(wh.spark, perf, wh.path("stg_channel_performance"), schemas.STG_CHANNEL_PERFORMANCE,
-                 day_col="order_date", start=start, end=end, keys=schemas.KEYS["stg_channel_performance"],
-                 sort_by=("channel_id",), other_days=[])
-    return other_days
-
-
-def other_version_days(versions: DataFrame, start: dt.date, end: dt.date) -> list[dt.date]:
-    """Days outside the range on which versions of the range's orders are dated.
-
-    A stored line of an order sits on a day one of the order's versions was
-    dated, so these are the only kept days that can hold the range's keys.
-    The list has at most one entry per business day.
-    """
-    outside = versions.where((F.col("order_date") < F.lit(start)) | (F.col("order_date") > F.lit(end)))
-    return [r[0] for r in outside.select("order_date").distinct().collect()]
+    headers = order_versions(headers, days).checkpoint(eager=True)
+    start, end = min(days), max(days)
+    lines = staging.sales_transactions(headers, sources.order_lines(), sources.products(), sources.channels(),
+                                       start, end, load_ts).where(on_days("order_date", days))
+    _replace_days(wh, "stg_sales_transactions", lines, days, schemas.KEYS["stg_sales_transactions"],
+                  ("order_id", "order_item_id"))
+    performance = staging.channel_performance(headers, sources.channels(), start, end, load_ts)
+    _replace_days(wh, "stg_channel_performance", performance.where(on_days("order_date", days)), days,
+                  schemas.KEYS["stg_channel_performance"], ("channel_id",))
+
+    # A stored line sits on a day that some version of its order is dated; at most one row a day comes back.
+    dated = [r[0] for r in headers.select("order_date").distinct().collect()]
+    others = set(dated) & set(wh.loaded_days()) - set(days)
+    if others:
+        keys = schemas.KEYS["stg_sales_transactions"]
+        twice = wh.sales_transactions(others).select(*keys).join(
+            wh.sales_transactions(days).select(*keys), list(keys), "left_semi").limit(5).collect()
+        if twice:
+            raise schemas.KeyViolationError(f"lines already stored on other days: {[tuple(r) for r in twice]}")
+    newest = headers.agg(F.max("updated_at").cast("string")).first()[0] or ""
+    known = wh.pinned.notes.setdefault("days", {})
+    known.update({str(d): max(newest, known.get(str(d), "")) for d in days})
+
+
+def require_valid_history(dimension: DataFrame) -> None:
+    """Refuse a channel dimension with broken type 2 history."""
+    problems = dimensions.scd2_violations(dimension).limit(5).collect()
+    if problems:
+        raise ValueError(f"channel history is broken, not published: {[tuple(r) for r in problems]}")
+
+
+def _store_dim_channel(wh: Warehouse, history: DataFrame, through: dt.date) -> None:
+    wh.store.write(wh.pinned, "dim_channel", history.coalesce(1), sort_by=("channel_id", "from_date"))
+    wh.pinned.notes["channels_through"] = str(through)
+    require_valid_history(wh.dim_channel()[0])
 
 
 def load_dim_channel(sources: Sources, wh: Warehouse, start: dt.date, end: dt.date) -> None:
@@ -149,33 +204,19 @@ def load_dim_channel(sources: Sources, wh: Warehouse, start: dt.date, end: dt.da
     stored, through = wh.dim_channel(sources)
     if through is not None and start <= through:
         stored = dimensions.rewind(stored, start)
-    perf = day_slice(wh.channel_performance(), "order_date", start, end)
-    daily = dimensions.channel_days_from_performance(perf)
-    history = dimensions.scd2_history(stored, daily, start, end)
-    wh.dim_channel_store.write(history, end, sort_by=("channel_id", "from_date"), check=require_valid_history)
-
-
-def refresh_quarantine(spark: SparkSession, source_dir: str, warehouse_root: str) -> None:
-    """Replace the quarantine table beside staging from the whole extract.
-
-    Orphan lines have no date, so the table covers the whole extract; it is
-    refreshed as its own job (after a backfill, or on a schedule) rather than
-    inside every daily load.
-    """
-    load_quarantine(Sources(spark, source_dir), Warehouse(spark, warehouse_root))
+    daily = dimensions.channel_days_from_performance(wh.channel_performance(day_range(start, end)))
+    _store_dim_channel(wh, dimensions.scd2_history(stored, daily, start, end), end)
 
 
-def load_quarantine(sources: Sources, wh: Warehouse) -> None:
-    """Replace the quarantine table beside staging: raw rows staging cannot use in full, with reasons.
+def rekeyed_days(before: DataFrame, after: DataFrame, start: dt.date, end: dt.date) -> set[dt.date]:
+    """Days of the range on which some channel's version differs between two channel dimensions."""
+    def daily(dimension: DataFrame) -> DataFrame:
+        last = F.least(F.coalesce("to_date", F.lit(end)), F.lit(end))
+        return (dimension.where((F.col("from_date") <= last) & (last >= F.lit(start)))
+                .select("channel_id", "channel_key", F.explode(F.sequence(F.greatest("from_date", F.lit(start)), last)).alias("day")))
 
-    Quarantined rows are reported, not removed: staging still takes every
-    row it can use.
-    """
-    from tillstar.operators.orders import current_orders
-    from tillstar.operators.quality import quarantine
-    headers = sources.order_headers()
-    rows = quarantine(current_orders(headers, columns=["final_amount", "channel"]), headers, sources.order_lines())
-    refresh(rows, wh.path("quarantine"), sort_by=("source", "record_id"))
+    old, new = daily(before), daily(after)
+    return {r[0] for r in old.exceptAll(new).union(new.exceptAll(old)).select("day").distinct().collect()}
 
 
 def load_dim_product(sources: Sources, wh: Warehouse, products: DataFrame | None = None) -> None:
@@ -184,80 +225,176 @@ def load_dim_product(sources: Sources, wh: Warehouse, products: DataFrame | None
     ``products`` overrides the extract's catalogue, for a refresh from another copy.
     """
     dim = dimensions.product_dimension(sources.products() if products is None else products)
-    schemas.require_unique_keys(dim, schemas.KEYS["dim_product"], "dim_product")
-    refresh(dim, wh.path("dim_product"), sort_by=("product_id",))
+    wh.store.write(wh.pinned, "dim_product", dim, sort_by=("product_id",))
+    schemas.require_unique_keys(wh.dim_product(), schemas.KEYS["dim_product"], "dim_product")
 
 
 def load_dim_date(wh: Warehouse, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> None:
-    refresh(dimensions.date_dimension(wh.spark, start, end).coalesce(1), wh.path("dim_date"),
-            sort_by=("full_date",))
+    wh.store.write(wh.pinned, "dim_date", dimensions.date_dimension(wh.spark, start, end).coalesce(1), sort_by=("full_date",))
 
 
-def load_fact(wh: Warehouse, start: dt.date, end: dt.date, other_days: list[dt.date] | None = None) -> None:
-    """Replace the fact days ``start``..``end`` from the stored staging lines.
+def load_fact(wh: Warehouse, days: list[dt.date]) -> None:
+    """Replace the fact's ``days`` from the staged lines, with the channel versions valid on each day."""
+    fact = facts.sales_fact(wh.sales_transactions(days), wh.dim_channel()[0], wh.dim_product(),
+                            valid_range=(min(days), max(days)))
+    _replace_days(wh, "fact_sales", fact.withColumn("order_month", month_key("order_date")), days,
+                  schemas.KEYS["fact_sales"], ("order_id", "order_item_id"), month=True)
+
+
+def control_totals(wh: Warehouse, days: Iterable[dt.date]) -> DataFrame:
+    """Rows and amounts per day in staging and in the fact, and whether they agree (``matches``)."""
+    def totals(frame: DataFrame, amount: str, rows: str, total: str) -> DataFrame:
+        return frame.groupBy("order_date").agg(
+            F.count(F.lit(1)).alias(rows), F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(28,2)").alias(total))
+
+    days = list(days)
+    both = totals(wh.sales_transactions(days), "subtotal", "staged_rows", "staged_subtotal").join(
+        totals(wh.fact_sales(days), "amount", "fact_rows", "fact_amount"), "order_date", "full")
+    numbers = ["staged_rows", "fact_rows", "staged_subtotal", "fact_amount"]
+    out = both.select("order_date", *[F.coalesce(c, F.lit(0).cast(both.schema[c].dataType)).alias(c) for c in numbers])
+    same = (F.col("staged_rows") == F.col("fact_rows")) & (F.col("staged_subtotal") == F.col("fact_amount"))
+    return out.withColumn("matches", same.cast("int"))
 
-    The channel key is the version valid on each line's order date, which for
-    the latest loaded day is the open version. ``other_days`` are the kept
-    days that can hold the range's keys, as found for staging.
-    """
-    staged = day_slice(wh.sales_transactions(), "order_date", start, end)
-    dim_channel, _ = wh.dim_channel()
-    fact = facts.sales_fact(staged, dim_channel, wh.dim_product(), valid_range=(start, end))
-    replace_days(wh.spark, fact, wh.path("fact_sales"), schemas.FACT_SALES,
-                 day_col="order_date", start=start, end=end, keys=schemas.KEYS["fact_sales"],
-                 partition_by=(("order_month", month_key("order_date")),),
-                 sort_by=("order_id", "order_item_id"), other_days=other_days)
 
+def require_control_totals(wh: Warehouse, days: Iterable[dt.date]) -> None:
+    """Refuse a load whose fact differs from what was staged on any of ``days``."""
+    wrong = control_totals(wh, days).where("matches = 0").limit(5).collect()
+    if wrong:
+        raise ControlTotalsError(f"staging and fact differ, not published: {[tuple(r) for r in wrong]}")
+
+
+# ---- loads -------------------------------------------------------------------------------
+
+def load_days(sources: Sources, wh: Warehouse, days: list[dt.date], load_ts: dt.datetime | None = None,
+              headers: DataFrame | None = None) -> None:
+    """Load ``days`` into a draft of all tables but the product and date dimensions."""
+    before, _ = wh.dim_channel(sources)
+    loaded = set(wh.loaded_days())
+    load_staging(sources, wh, days, load_ts, headers)
+    start, end = min(days), max(loaded | set(days))
+    load_dim_channel(sources, wh, start, end)
+    later = {d for d in loaded if d > start} - set(days)
+    rekeyed = rekeyed_days(before, wh.dim_channel()[0], start, end) & later if later else set()
+    changed = sorted(set(days) | rekeyed)
+    load_fact(wh, changed)
+    require_control_totals(wh, changed)
 
-# ---- the load ----------------------------------------------------------------------
 
 def load_range(spark: SparkSession, source_dir: str, warehouse_root: str, start, end, *,
                calendar: tuple = (CALENDAR_START, CALENDAR_END), load_ts: dt.datetime | None = None,
-               reload: bool = False, headers: DataFrame | None = None) -> tuple[dt.date, dt.date] | None:
-    """Load the business days ``start``..``end`` into staging, dimensions and fact.
-
-    The load begins at the first day of the range that is not committed yet, so
-    one that stopped part way can simply be started again; with ``reload`` it
-    begins at ``start``. It runs on to the latest committed day, because a change
-    to an earlier day can change the channel history after it.
-    Returns the range actually loaded, or None when nothing was left to do.
+               reload: bool = False, fresh: bool = False, headers: DataFrame | None = None,
+               days_per_version: int = 92, sources: Sources | None = None) -> list[dt.date]:
+    """Load the business days ``start``..``end`` and return the days loaded.
+
+    Days already loaded are skipped unless ``reload`` is set. Every
+    ``days_per_version`` days a version is published, so a load that was
+    stopped can be started again and goes on after the last one. ``fresh``
+    starts from an empty warehouse instead of the newest version. ``headers``
+    and ``sources`` stand in for those of ``source_dir``.
     """
-    start, end = parse_day(start), parse_day(end)
-    sources = Sources(spark, source_dir)
+    sources = sources or Sources(spark, source_dir)
     wh = Warehouse(spark, warehouse_root)
-    committed = wh.commits.committed_through()
-    if not reload:
-        missing = wh.commits.missing(start, end)
-        if not missing:
-            return None
-        start = missing[0]
-    if committed is not None and committed > end:
-        end = committed
-    other_days = load_staging(sources, wh, start, end, load_ts, headers)
-    load_dim_channel(sources, wh, start, end)
-    load_dim_product(sources, wh)
-    load_dim_date(wh, parse_day(calendar[0]), parse_day(calendar[1]))
-    load_fact(wh, start, end, other_days)
-    wh.commits.record(start, end)
-    return start, end
+    days = day_range(parse_day(start), parse_day(end))
+    if not (reload or fresh):
+        loaded = wh.loaded_days()
+        days = [d for d in days if d not in loaded]
+    for first in range(0, len(days), days_per_version):
+        with wh.draft(fresh and first == 0) as draft:
+            if first == 0:
+                load_dim_product(sources, draft)
+                load_dim_date(draft, parse_day(calendar[0]), parse_day(calendar[1]))
+            load_days(sources, draft, days[first:first + days_per_version], load_ts, headers)
+    return days
 
 
 def load_staging_range(spark: SparkSession, source_dir: str, warehouse_root: str, start, end, *,
                        load_ts: dt.datetime | None = None, headers: DataFrame | None = None) -> None:
     """Replace the given days of both staging tables only (no dimensions or fact)."""
-    load_staging(Sources(spark, source_dir), Warehouse(spark, warehouse_root), parse_day(start), parse_day(end),
-                 load_ts, headers)
+    with Warehouse(spark, warehouse_root).draft() as draft:
+        load_staging(Sources(spark, source_dir), draft, day_range(parse_day(start), parse_day(end)), load_ts, headers)
 
 
-def load_day(spark: SparkSession, source_dir: str, warehouse_root: str, day, **kwargs):
-    """The daily load: a rerun of an already loaded day reloads it (and any later days)."""
+def load_day(spark: SparkSession, source_dir: str, warehouse_root: str, day, **kwargs) -> list[dt.date]:
+    """The daily load; an already loaded day is loaded again."""
     day = parse_day(day)
     return load_range(spark, source_dir, warehouse_root, day, day, reload=True, **kwargs)
 
 
+def merge_day(spark: SparkSession, source_dir: str, warehouse_root: str, day) -> None:
+    """Merge the channels that sold on ``day`` into the stored channel dimension.
+
+    A rerun of a day already merged first rewinds the dimension to the day before.
+    """
+    day = parse_day(day)
+    sources = Sources(spark, source_dir)
+    with Warehouse(spark, warehouse_root).draft() as draft:
+        stored, through = draft.dim_channel(sources)
+        if through is not None and day <= through:
+            stored = dimensions.rewind(stored, day)
+        performance = staging.channel_performance(sources.order_headers(), sources.channels(), day, day)
+        incoming = dimensions.channel_days_from_performance(performance).drop("day")
+        _store_dim_channel(draft, dimensions.scd2_merge(stored, incoming, day), day)
+
+
+def refresh_quarantine(spark: SparkSession, source_dir: str, warehouse_root: str) -> None:
+    """Replace the quarantine table beside staging: raw rows staging cannot use in full, with reasons.
+
+    Orphan lines have no date, so the table covers the whole extract and has its
+    own job. Quarantined rows are reported, not removed.
+    """
+    sources = Sources(spark, source_dir)
+    headers = sources.order_headers()
+    rows = quarantine(current_orders(headers, columns=["final_amount", "channel"]), headers, sources.order_lines())
+    with Warehouse(spark, warehouse_root).draft() as draft:
+        draft.store.write(draft.pinned, "quarantine", rows, sort_by=("source", "record_id"))
+
+
+# ---- late rows -----------------------------------------------------------------------------
+
+def touched_days(headers: DataFrame, loaded: dict[dt.date, str]) -> list[dt.date]:
+    """Loaded days whose orders changed since: days that orders were added to, changed on, or left.
+
+    ``loaded`` gives each day the time of the newest order version its load knew.
+    A day is touched when an order with a version dated on it has a newer one.
+    """
+    if not loaded:
+        return []
+    spark = headers.sparkSession
+    marks = F.broadcast(spark.createDataFrame(sorted(loaded.items()), "order_date date, mark string")
+                        .select("order_date", F.to_timestamp("mark").alias("mark")))
+    versions = headers.select("order_id", "order_date", "updated_at")
+    # Only orders with a row newer than the oldest mark can have changed.
+    oldest = min(loaded.values())
+    recent = versions if not oldest else versions.where(F.col("updated_at") > F.lit(oldest).cast("timestamp"))
+    newest = recent.groupBy("order_id").agg(F.max("updated_at").alias("newest"))
+    touched = (versions.select("order_id", "order_date").join(newest, "order_id").join(marks, "order_date")
+               .where("mark IS NULL OR newest > mark"))
+    return sorted(r[0] for r in touched.select("order_date").distinct().collect())
+
+
+def reload_late_rows(spark: SparkSession, source_dir: str, warehouse_root: str, load_ts: dt.datetime | None = None,
+                     headers: DataFrame | None = None) -> list[dt.date]:
+    """Bring the loaded days up to date with order versions that arrived after their load.
+
+    Returns the days staged again. The result equals a backfill of all loaded
+    days from the present extract; a second reload finds nothing to do.
+    """
+    sources = Sources(spark, source_dir)
+    wh = Warehouse(spark, warehouse_root)
+    headers = sources.order_headers() if headers is None else headers
+    days = touched_days(headers, wh.loaded_days())
+    if days:
+        with wh.draft() as draft:
+            load_dim_product(sources, draft)
+            load_days(sources, draft, days, load_ts, headers)
+    return days
+
+
+# ---- reading facts back -----------------------------------------------------------------------
+
 def facts_with_dimensions(wh: Warehouse, start: dt.date, end: dt.date) -> DataFrame:
     """Stored fact rows of the range with the natural ids their keys point to."""
-    fact = day_slice(wh.fact_sales(), "order_date", start, end)
+    fact = wh.fact_sales(day_range(start, end))
     dim_channel, _ = wh.dim_channel()
     ch = dim_channel.select(F.col("channel_key").alias("_ck"), F.col("channel_id"),
                             F.col("from_date").alias("channel_from_date"))
@@ -265,53 +402,3 @@ def facts_with_dimensions(wh: Warehouse, start: dt.date, end: dt.date) -> DataFr
     out = fact.join(bounded_broadcast(ch, estimate=True), fact["channel_key"] == F.col("_ck"), "left")
     out = out.join(pr, out["product_key"] == F.col("_pk"), "left")
     return out.drop("_ck", "_pk")
-
-
-def merge_day(spark: SparkSession, source_dir: str, warehouse_root: str, day) -> None:
-    """Merge the channels that sold on ``day`` into the stored channel dimension.
-
-    The merge reads the newest stored snapshot (the extract's
-    ``channel_versions`` before the first merge) and writes a new one. A rerun
-    of a day already merged first rewinds the dimension to the day before.
-    """
-    day = parse_day(day)
-    sources = Sources(spark, source_dir)
-    wh = Warehouse(spark, warehouse_root)
-    stored, through = wh.dim_channel(sources)
-    if through is not None and day <= through:
-        stored = dimensions.rewind(stored, day)
-    perf = staging.channel_performance(sources.order_headers(), sources.channels(), day, day)
-    incoming = dimensions.channel_days_from_performance(perf).drop("day")
-    merged = dimensions.scd2_merge(stored, incoming, day)
-    wh.dim_channel_store.write(merged, day, sort_by=("channel_id", "from_date"), check=require_valid_history)
-
-
-def reload_late_rows(spark: SparkSession, source_dir: str, warehouse_root: str, mark: dt.datetime | None = None,
-                     load_ts: dt.datetime | None = None) -> dt.datetime | None:
-    """Reload the days touched by header rows written after the high-water mark.
-
-    ``mark`` defaults to the one stored by the previous reload. The reload
-    runs from the earliest touched day the warehouse holds through the latest
-    loaded day (the channel history after that day depends on it), and the new mark, the
-    greatest ``updated_at`` seen, is stored only after the reload committed.
-    Returns the new mark.
-    """
-    from tillstar.operators.quality import late_days
-    from tillstar.sinks.storage import HighWaterMark
-    wh = Warehouse(spark, warehouse_root)
-    marks = HighWaterMark(spark, wh.path("_high_water_mark"))
-    mark = marks.get() if mark is None else mark
-    if mark is None:
-        raise ValueError("no high-water mark stored and none given")
-    first, last = wh.commits.committed_from(), wh.commits.committed_through()
-    headers = Sources(spark, source_dir).order_headers()
-    late = late_days(headers, mark)
-    if first is not None:
-        # Only days the warehouse holds are reloaded.
-        late = late.where(F.col("order_date") >= F.lit(first))
-    earliest = late.agg(F.min("order_date")).collect()[0][0]
-    if earliest is not None and (last is None or earliest <= last):
-        load_range(spark, source_dir, warehouse_root, earliest, last or earliest, load_ts=load_ts, reload=True)
-    new_mark = headers.agg(F.max("updated_at")).collect()[0][0] or mark
-    marks.set(new_mark)
-    return new_mark

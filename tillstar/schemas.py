@@ -42,6 +42,10 @@ ORDER_LINES = _schema(
     ("quantity", IntegerType()), ("unit_price", MONEY), ("subtotal", MONEY), ("discount", MONEY),
 )
 
+# Later versions of order lines; a retracted line has is_deleted = 1 and no values.
+ORDER_LINE_CHANGES = StructType([*ORDER_LINES.fields, StructField("is_deleted", IntegerType(), True),
+                                 StructField("updated_at", TimestampType(), True)])
+
 PRODUCTS = _schema(
     ("product_id", StringType()), ("name", StringType()), ("category", StringType()),
     ("brand", StringType()), ("cost_price", MONEY), ("selling_price", MONEY),
@@ -53,6 +57,12 @@ CHANNELS = _schema(
     ("commission_rate", RATE), ("monthly_fixed_cost", MONEY), ("avg_acquisition_cost", MONEY),
 )
 
+CHANNEL_TARGETS = _schema(
+    ("target_id", StringType()), ("month", StringType()), ("year", IntegerType()), ("channel", IntegerType()),
+    ("target_revenue", MONEY), ("target_orders", IntegerType()), ("target_conversion_rate", RATE),
+    ("target_roi", RATE), ("target_avg_order", MONEY),
+)
+
 CHANNEL_SNAPSHOTS = StructType([StructField("snapshot_date", DateType(), True)] + CHANNELS.fields)
 
 DIM_CHANNEL = _schema(
@@ -72,6 +82,8 @@ SOURCES = {
     "channels": CHANNELS,
     "channel_snapshots": CHANNEL_SNAPSHOTS,
     "channel_versions": CHANNEL_VERSIONS,
+    "order_line_changes": ORDER_LINE_CHANGES,
+    "channel_targets": CHANNEL_TARGETS,
 }
 
 # ---- staging ---------------------------------------------------------------------

@@ -1,0 +1,86 @@
+"""Numbered snapshots of a small table that is replaced whole, such as a stream's running totals."""
+
+from __future__ import annotations
+
+import datetime as dt
+import re
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tillstar.sinks.files import list_names, path_exists, remove_own, rename_folder
+
+_SNAPSHOT = re.compile(r"^v(\d{8})_(\d{8}|none|b\d+)$")
+
+
+def _tag(value) -> str:
+    """Snapshot tag: a day as yyyymmdd, a micro-batch id as b<id>, or none."""
+    if value is None:
+        return "none"
+    if isinstance(value, int):
+        return f"b{value}"
+    return value.strftime("%Y%m%d")
+
+
+def _untag(text: str):
+    if text == "none":
+        return None
+    if text.startswith("b"):
+        return int(text[1:])
+    return dt.datetime.strptime(text, "%Y%m%d").date()
+
+
+class SnapshotStore:
+    """Numbered immutable snapshots of a small table under ``root``.
+
+    Each snapshot folder is named ``v<sequence>_<tag>``, the tag being the day
+    the table is loaded through or the last micro-batch applied; only folders
+    whose write committed (Spark's ``_SUCCESS`` marker) count.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, contract: StructType):
+        self.spark, self.root, self.contract = spark, root.rstrip("/"), contract
+
+    def _snapshots(self) -> list[tuple[int, dt.date | None, str]]:
+        found = []
+        for name in list_names(self.spark, self.root):
+            m = _SNAPSHOT.match(name)
+            if not m:
+                continue
+            full = f"{self.root}/{name}"
+            if not path_exists(self.spark, f"{full}/_SUCCESS"):
+                continue
+            found.append((int(m.group(1)), _untag(m.group(2)), full))
+        return sorted(found)
+
+    def latest(self) -> tuple[DataFrame, dt.date | None] | None:
+        snaps = self._snapshots()
+        if not snaps:
+            return None
+        _, through, full = snaps[-1]
+        return self.spark.read.schema(self.contract).parquet(full), through
+
+    def write(self, df: DataFrame, through: dt.date | None, sort_by: tuple[str, ...] = (),
+              check=None) -> str:
+        """Write ``df`` as the next snapshot, loaded through ``through``.
+
+        The rows are written once to a pending folder; ``check`` (a function
+        of the written frame) may refuse them by raising, in which case no
+        snapshot is published. Publishing is one directory rename, so readers
+        see either the previous snapshot or the whole new one.
+        """
+        pending = f"{self.root}/_pending-{uuid.uuid4().hex[:12]}"
+        out = df.coalesce(1) if not sort_by else df.coalesce(1).sortWithinPartitions(*sort_by)
+        out.write.mode("errorifexists").parquet(pending)
+        try:
+            if check is not None:
+                check(self.spark.read.schema(self.contract).parquet(pending))
+            snaps = self._snapshots()
+            seq = (snaps[-1][0] + 1) if snaps else 1
+            target = f"{self.root}/v{seq:08d}_{_tag(through)}"
+            rename_folder(self.spark, pending, target)
+            return target
+        except Exception:
+            remove_own(self.spark, pending)
+            raise

@@ -69,3 +69,9 @@ class Sources:
 
     def channel_versions(self) -> DataFrame:
         return self.table("channel_versions")
+
+    def order_line_changes(self) -> DataFrame:
+        return self.table("order_line_changes")
+
+    def channel_targets(self) -> DataFrame:
+        return self.table("channel_targets")

@@ -9,7 +9,8 @@ import os
 
 import duckdb
 
-TABLES = ("order_headers", "order_lines", "products", "channels", "channel_snapshots", "channel_versions")
+TABLES = ("order_headers", "order_lines", "products", "channels", "channel_snapshots", "channel_versions",
+          "order_line_changes", "channel_targets")
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:

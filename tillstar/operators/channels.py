@@ -14,7 +14,7 @@ from tillstar.functions.calendar import month_key, week_start
 from tillstar.functions.money import WIDE_MONEY, sum_or_zero, sum_strict
 from tillstar.functions.text import fold_label, trim_lower
 from tillstar.operators.joins import bounded_broadcast
-from tillstar.operators.orders import lines_per_order
+from tillstar.operators.orders import lines_per_order, resolve_channel
 
 
 def _day_number(col: str) -> F.Column:
@@ -144,3 +144,55 @@ def snapshot_changes(snapshots: DataFrame) -> DataFrame:
     out = both.select(F.col("day").alias("snapshot_date"), "channel_id",
                       F.explode(F.array(*changes)).alias("change"))
     return out.where(F.col("change").isNotNull())
+
+
+MONTHS = ("january", "february", "march", "april", "may", "june", "july", "august", "september", "october",
+          "november", "december")
+
+
+def month_close_restatement(headers: DataFrame, channels: DataFrame) -> DataFrame:
+    """Orders and revenue per month and channel, as known when the month closed and as known now.
+
+    Each version of an order stands from its ``updated_at`` until the next one. The
+    version standing at the close of its own month, the first instant of the next,
+    counts in the view at close; the last version counts in today's.
+    """
+    # Copies are folded before all versions of an order meet in one task.
+    versions = headers.select("order_id", "order_date", "channel", "status", "final_amount", "updated_at").distinct()
+    until = F.lead("updated_at").over(Window.partitionBy("order_id").orderBy("updated_at"))
+    close = F.add_months(F.trunc("order_date", "month"), 1).cast("timestamp")
+    standing = versions.withColumn("until", until).select(
+        month_key("order_date").alias("year_month"), "channel", "final_amount", (fold_label("status") == "completed").alias("completed"),
+        ((F.col("updated_at") < close) & (F.col("until").isNull() | (F.col("until") >= close))).alias("at_close"),
+        F.col("until").isNull().alias("now")).where("at_close OR now")
+    views = ("at_close", "now")
+    totals = resolve_channel(standing, channels).groupBy("year_month", "channel_id").agg(
+        *[F.count_if(v).alias(f"orders_{v}") for v in views],
+        *[F.count_if(F.col(v) & F.col("completed")).alias(f"completed_{v}") for v in views],
+        *[sum_or_zero(F.when(F.col(v), F.col("final_amount"))).alias(f"revenue_{v}") for v in views])
+    return totals.withColumn("revenue_change", (F.col("revenue_now") - F.col("revenue_at_close")).cast("decimal(28,2)"))
+
+
+def target_attainment(orders: DataFrame, targets: DataFrame, channels: DataFrame) -> DataFrame:
+    """Orders and revenue per month and channel against the targets set for them.
+
+    ``orders`` are current orders with ``channel_id``. Several targets of a month add
+    up. Months or channels with only a target or only orders are kept; targets
+    whose month is not an English month name are not.
+    """
+    actual = orders.groupBy(month_key("order_date").alias("year_month"), "channel_id").agg(
+        F.count(F.lit(1)).alias("orders"), sum_or_zero("final_amount").alias("revenue"))
+    month = F.array_position(F.array(*map(F.lit, MONTHS)), fold_label("month"))
+    planned = (resolve_channel(targets.withColumn("month", month).where("month > 0"), channels)
+               .groupBy((F.col("year") * 100 + F.col("month")).cast("int").alias("year_month"), "channel_id")
+               .agg(F.sum("target_orders").alias("target_orders"),
+                    F.sum("target_revenue").cast("decimal(28,2)").alias("target_revenue")))
+
+    def share(value: str, target: str) -> F.Column:
+        return F.when(F.col(target) != 0, F.col(value).cast("double") / F.col(target).cast("double"))
+
+    out = actual.join(planned, ["year_month", "channel_id"], "full").select(
+        "year_month", "channel_id", F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
+        F.coalesce("revenue", F.lit(0)).cast("decimal(28,2)").alias("revenue"), "target_orders", "target_revenue")
+    return out.withColumns({"orders_attainment": share("orders", "target_orders"),
+                            "revenue_attainment": share("revenue", "target_revenue")})

@@ -81,6 +81,18 @@ def distinct_lines(lines: DataFrame, columns: list[str] | tuple[str, ...] | None
     return lines.distinct()
 
 
+def current_lines(lines: DataFrame, changes: DataFrame) -> DataFrame:
+    """The newest version of every order line that is not retracted.
+
+    ``changes`` are later versions, each with ``updated_at`` and ``is_deleted``; all of
+    them are newer than the line's row in ``lines``. A line known only to
+    ``changes`` counts, and one that was retracted and came back does, too.
+    """
+    first = lines.withColumns({"is_deleted": F.lit(0), "updated_at": F.lit(None).cast("timestamp")})
+    newest = latest_versions(first.unionByName(changes.select(*first.columns)), "item_id", "updated_at")
+    return newest.where("coalesce(is_deleted, 0) = 0").select(*lines.columns)
+
+
 def lines_per_order(lines: DataFrame) -> DataFrame:
     """Distinct lines per order id (``_lines``).
 

@@ -97,6 +97,20 @@ def sales_transactions(headers: DataFrame, lines: DataFrame, products: DataFrame
     return schemas.conform(staged, schemas.STG_SALES_TRANSACTIONS)
 
 
+def changed_rows(before: DataFrame, after: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Rows that were added, changed or removed between two states of a table with unique ``keys``.
+
+    ``change`` names which; the other columns are as in ``after``, for removed rows as
+    in ``before``. NULL equals NULL.
+    """
+    values = [c for c in before.columns if c not in keys]
+    sides = [frame.select(*keys, F.struct(*values).alias(name)) for frame, name in ((before, "old"), (after, "new"))]
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    row = F.coalesce("new", "old")
+    return (sides[0].join(sides[1], list(keys), "full").where(~F.col("old").eqNullSafe(F.col("new")))
+            .select(change.alias("change"), *[F.col(c) if c in keys else row.getField(c).alias(c) for c in before.columns]))
+
+
 def _order_groups(headers: DataFrame, channels: DataFrame, start: dt.date | None,
                   end: dt.date | None) -> DataFrame:
     """Current orders in range with their channel resolved before any grouping."""

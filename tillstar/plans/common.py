@@ -24,13 +24,17 @@ SELECT * EXCLUDE (_rn) FROM (
 
 DISTINCT_LINES_SQL = "SELECT DISTINCT * FROM order_lines"
 
-RESOLVED_ORDERS_SQL = f"""
+def resolved_orders_sql(orders: str) -> str:
+    """``orders`` (one row per order) with the channel each one counts in."""
+    return f"""
 SELECT o.*, COALESCE(c.channel_id, 0) AS channel_id
-FROM ({CURRENT_ORDERS_SQL}) o LEFT JOIN channels c ON c.channel_id = o.channel
+FROM ({orders}) o LEFT JOIN channels c ON c.channel_id = o.channel
 """
 
-# Staged sales lines over the whole span, with a fixed audit timestamp.
-STAGED_LINES_SQL = f"""
+
+def staged_lines_sql(orders: str = CURRENT_ORDERS_SQL, lines: str = DISTINCT_LINES_SQL) -> str:
+    """Staged sales lines of the given orders and lines, with a fixed audit timestamp."""
+    return f"""
 SELECT o.order_date AS run_date, o.order_date, o.order_id, l.item_id AS order_item_id,
   o.customer_id, o.store_id, o.employee_id, o.channel_id,
   COALESCE(l.product_id, '0') AS product_id, l.quantity AS qty, l.unit_price,
@@ -42,11 +46,17 @@ SELECT o.order_date AS run_date, o.order_date, o.order_id, l.item_id AS order_it
   o.status, o.payment_method,
   TIMESTAMP '2026-01-01 00:00:00' AS created_at, TIMESTAMP '2026-01-01 00:00:00' AS updated_at,
   l.product_id AS source_product_id, p.product_id IS NOT NULL AS product_known
-FROM ({RESOLVED_ORDERS_SQL}) o
-JOIN ({DISTINCT_LINES_SQL}) l ON l.order_id = o.order_id
+FROM ({resolved_orders_sql(orders)}) o
+JOIN ({lines}) l ON l.order_id = o.order_id
 LEFT JOIN products p ON p.product_id = l.product_id
 """
 
+
+RESOLVED_ORDERS_SQL = resolved_orders_sql(CURRENT_ORDERS_SQL)
+
+# Over the whole span.
+STAGED_LINES_SQL = staged_lines_sql()
+
 STAGED_COLUMNS = ("run_date, order_date, order_id, order_item_id, customer_id, store_id, employee_id, "
                   "channel_id, product_id, qty, unit_price, discount_amount, subtotal, cost_at_sale, "
                   "profit_amount, status, payment_method, created_at, updated_at")

@@ -151,6 +151,18 @@ def price_deviation_from_list(spark: SparkSession, source_dir: str) -> DataFrame
     return quality.price_deviation(s.order_lines(), s.products())
 
 
+def month_close_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each month's orders and revenue moved after the month was closed."""
+    s = Sources(spark, source_dir)
+    return channels.month_close_restatement(s.order_headers(), s.channels())
+
+
+def channel_target_attainment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly orders and revenue per channel against their targets."""
+    s = Sources(spark, source_dir)
+    return channels.target_attainment(_resolved_orders(s, "final_amount"), s.channel_targets(), s.channels())
+
+
 # ---- reference SQL (DuckDB) ---------------------------------------------------------------------
 
 _CUR = f"({CURRENT_ORDERS_SQL})"
@@ -373,3 +385,33 @@ SELECT l.product_id, p.selling_price, count(*) AS lines,
 FROM {_LINES} l JOIN products p ON p.product_id = l.product_id
 WHERE p.selling_price > 0 AND l.unit_price IS NOT NULL GROUP BY 1, 2
 """
+
+_CLOSE = "CAST(date_trunc('month', order_date) + INTERVAL 1 MONTH AS TIMESTAMP)"
+_VIEW = f"""SELECT {_YM} AS year_month, COALESCE(c.channel_id, 0) AS channel_id, count(*) AS orders,
+  count(*) FILTER (lower(trim(status)) = 'completed') AS completed, {_sum("final_amount")} AS revenue"""
+# At close: for every month an order was ever dated in, its newest version before that month's end.
+MONTH_CLOSE_RESTATEMENT_SQL = f"""
+WITH months AS (SELECT DISTINCT order_id, {_CLOSE} AS close FROM order_headers),
+closed AS (
+  SELECT h.*, m.close FROM months m JOIN order_headers h ON h.order_id = m.order_id AND h.updated_at < m.close
+  QUALIFY row_number() OVER (PARTITION BY m.order_id, m.close ORDER BY h.updated_at DESC) = 1),
+a AS ({_VIEW} FROM closed o LEFT JOIN channels c ON c.channel_id = o.channel WHERE {_CLOSE} = close GROUP BY 1, 2),
+n AS ({_VIEW} FROM {_CUR} o LEFT JOIN channels c ON c.channel_id = o.channel GROUP BY 1, 2)
+SELECT year_month, channel_id, COALESCE(a.orders, 0), COALESCE(n.orders, 0), COALESCE(a.completed, 0),
+  COALESCE(n.completed, 0), COALESCE(a.revenue, 0), COALESCE(n.revenue, 0), COALESCE(n.revenue, 0) - COALESCE(a.revenue, 0)
+FROM a FULL JOIN n USING (year_month, channel_id)
+"""
+
+CHANNEL_TARGET_ATTAINMENT_SQL = f"""
+WITH a AS (SELECT {_YM} AS year_month, channel_id, count(*) AS orders, {_sum("final_amount")} AS revenue FROM {_RES} GROUP BY 1, 2),
+t AS (SELECT CAST(year * 100 + m.nr AS INTEGER) AS year_month, COALESCE(c.channel_id, 0) AS channel_id,
+        sum(target_orders) AS target_orders, sum(target_revenue) AS target_revenue
+      FROM channel_targets t
+      JOIN (SELECT i AS nr, lower(strftime(make_date(2024, CAST(i AS INTEGER), 1), '%B')) AS name FROM range(1, 13) r(i)) m
+        ON m.name = lower(trim(t.month))
+      LEFT JOIN channels c ON c.channel_id = t.channel GROUP BY 1, 2)
+SELECT year_month, channel_id, COALESCE(orders, 0) AS orders, COALESCE(revenue, 0) AS revenue,
+  target_orders, target_revenue, CAST(COALESCE(orders, 0) AS DOUBLE) / NULLIF(target_orders, 0),
+  CAST(COALESCE(revenue, 0) AS DOUBLE) / CAST(NULLIF(target_revenue, 0) AS DOUBLE)
+FROM a FULL JOIN t USING (year_month, channel_id)
+"""

@@ -7,9 +7,13 @@ returns the transform over the whole span with a fixed audit timestamp; the
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.operators import staging
+from tillstar.operators.orders import current_lines
 from tillstar.plans.common import (
     CURRENT_ORDERS_SQL,
     DEFAULT_LOAD_TS,
@@ -17,6 +21,7 @@ from tillstar.plans.common import (
     RESOLVED_ORDERS_SQL,
     STAGED_COLUMNS,
     STAGED_LINES_SQL,
+    staged_lines_sql,
 )
 from tillstar.sources.tables import Sources
 
@@ -28,6 +33,34 @@ def stg_sales_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
                                       load_ts=DEFAULT_LOAD_TS)
 
 
+LINE_COLUMNS = ("order_date", "order_id", "order_item_id", "channel_id", "product_id", "qty", "unit_price",
+                "discount_amount", "subtotal", "cost_at_sale", "profit_amount", "status")
+FEED_FROM = dt.datetime(2025, 6, 30, 23, 59, 59)
+FEED_TO = dt.datetime(2025, 7, 31, 23, 59, 59)
+
+
+def _staged_at(s: Sources, time: dt.datetime | None) -> DataFrame:
+    """Staged lines from the headers and line versions written up to ``time`` (None: all)."""
+    headers, changes = s.order_headers(), s.order_line_changes()
+    if time is not None:
+        headers, changes = (df.where(F.col("updated_at") <= F.lit(time)) for df in (headers, changes))
+    return staging.sales_transactions(headers, current_lines(s.order_lines(), changes), s.products(), s.channels(),
+                                      load_ts=DEFAULT_LOAD_TS).select(*LINE_COLUMNS)
+
+
+def staged_current_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged sales lines after all corrections and retractions of order lines."""
+    return _staged_at(Sources(spark, source_dir), None)
+
+
+def sales_change_feed(spark: SparkSession, source_dir: str, since: dt.datetime = FEED_FROM,
+                      until: dt.datetime = FEED_TO) -> DataFrame:
+    """Staged lines added, changed or removed between two times, for consumers that keep a copy."""
+    s = Sources(spark, source_dir)
+    changes = staging.changed_rows(_staged_at(s, since), _staged_at(s, until), ("order_id", "order_item_id"))
+    return changes.select("change", *LINE_COLUMNS)
+
+
 def stg_channel_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders and header revenue per business day and channel, whole span."""
     s = Sources(spark, source_dir)
@@ -42,6 +75,32 @@ def channel_costs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 STG_SALES_TRANSACTIONS_SQL = f"SELECT {STAGED_COLUMNS} FROM ({STAGED_LINES_SQL})"
 
+_LINE_COLUMNS_SQL = ", ".join(LINE_COLUMNS)
+
+
+def _staged_at_sql(time: str) -> str:
+    lines = f"""
+SELECT * FROM (
+  SELECT * FROM (SELECT *, 0 AS is_deleted, TIMESTAMP '0001-01-01' AS updated_at FROM order_lines
+                 UNION ALL SELECT * FROM order_line_changes WHERE updated_at <= {time})
+  QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY updated_at DESC) = 1) WHERE is_deleted = 0
+"""
+    orders = CURRENT_ORDERS_SQL.replace("FROM order_headers", f"FROM order_headers WHERE updated_at <= {time}")
+    return f"SELECT {_LINE_COLUMNS_SQL} FROM ({staged_lines_sql(orders, lines)})"
+
+
+STAGED_CURRENT_LINES_SQL = _staged_at_sql("TIMESTAMP '9999-01-01'")
+
+_BEFORE, _AFTER = (_staged_at_sql(f"TIMESTAMP '{time}'") for time in (FEED_FROM, FEED_TO))
+SALES_CHANGE_FEED_SQL = f"""
+WITH old AS ({_BEFORE}), new AS ({_AFTER}),
+gone AS (SELECT * FROM old EXCEPT SELECT * FROM new), come AS (SELECT * FROM new EXCEPT SELECT * FROM old)
+SELECT CASE WHEN o.order_id IS NULL THEN 'added' ELSE 'changed' END AS change, c.*
+FROM come c LEFT JOIN gone o ON o.order_id = c.order_id AND o.order_item_id = c.order_item_id
+UNION ALL
+SELECT 'removed', o.* FROM gone o ANTI JOIN come c ON o.order_id = c.order_id AND o.order_item_id = c.order_item_id
+"""
+
 STG_CHANNEL_PERFORMANCE_SQL = f"""
 SELECT g.order_date AS run_date, g.channel_id, g.order_date,
   COALESCE(c.channel_name, 'UNKNOWN') AS channel_name, COALESCE(c.type, 'UNKNOWN') AS channel_type,

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tillstar import schemas
 from tillstar.operators import dimensions
+from tillstar.operators.orders import current_orders
 from tillstar.plans.common import DEFAULT_LOAD_TS
+from tillstar.plans.retention import erase_expired_customers, expired_customers, load_current_orders
 from tillstar.plans.warehouse import (
     ControlTotalsError,
     Warehouse,
@@ -49,7 +51,7 @@ def _values(store, number=None):
     return _rows(store.read(store.version(number), "t", PARTS, (PARTS["day"],)))
 
 
-def test_versions_replace_partitions_and_can_be_read_and_restored(spark):
+def test_versions_replace_partitions_and_earlier_ones_can_be_read(spark):
     store = TableStore(spark, scratch_root(spark, "test"))
     assert _values(store) == []
     with store.change() as draft:
@@ -60,8 +62,7 @@ def test_versions_replace_partitions_and_can_be_read_and_restored(spark):
         draft.notes["by"] = "second"
     assert _values(store) == [(3, 2), (4, 3)] and _values(store, 1) == [(1, 1), (2, 2)]
     assert len(store.unused_loads()) == 1 and store.unused_loads(keep=2) == []
-    assert store.restore(1) == 3
-    assert _values(store) == [(1, 1), (2, 2)] and store.version().notes == {}
+    assert store.version().notes == {"by": "second"}
 
 
 def test_failed_and_overtaken_changes_publish_nothing(spark):
@@ -199,6 +200,31 @@ def test_moved_orders_reload_to_the_state_of_a_fresh_backfill(spark, sf0001, new
     assert reload_late_rows(spark, sf0001, wh.root, load_ts=DEFAULT_LOAD_TS, headers=after) == []
 
 
+def test_erased_customers_are_in_no_file_and_stay_out_of_later_loads(spark, sf0001, new_warehouse):
+    wh = new_warehouse()
+    sources = Sources(spark, sf0001)
+    for _ in range(2):
+        load_range(spark, sf0001, wh.root, D1, D3, load_ts=DEFAULT_LOAD_TS, reload=True)
+    with wh.draft() as draft:
+        load_current_orders(sources, draft)
+    before = wh.sales_transactions().drop("customer_id")
+    rows = _rows(before)
+    expired = {r[0] for r in expired_customers(current_orders(sources.order_headers()), dt.date(2025, 6, 30)).collect()}
+    assert expired & {r.customer_id for r in wh.sales_transactions().collect()}
+    erase_expired_customers(spark, sf0001, wh.root, dt.date(2025, 6, 30))
+
+    def stored_names():
+        return {r[0] for t in ("stg_sales_transactions", "current_orders")
+                for r in spark.read.parquet(f"{wh.root}/{t}").select("customer_id").distinct().collect()}
+
+    assert stored_names() and not stored_names() & expired
+    assert _rows(wh.sales_transactions().drop("customer_id")) == rows
+    assert _rows(wh.at(1).sales_transactions().drop("customer_id")) == rows
+    load_day(spark, sf0001, wh.root, D2, load_ts=DEFAULT_LOAD_TS, fresh=True)
+    wh.restore(1)
+    assert not stored_names() & expired and _rows(wh.sales_transactions().drop("customer_id")) == rows
+
+
 def test_quarantine_is_kept_beside_the_other_tables(spark, sf0001, new_warehouse):
     wh = new_warehouse()
     refresh_quarantine(spark, sf0001, wh.root)

@@ -17,13 +17,15 @@ from tillstar import schemas
 from tillstar.functions.keys import ZERO_UUID
 from tillstar.operators import dimensions, facts, staging
 from tillstar.operators.joins import bounded_broadcast
-from tillstar.plans.common import DEFAULT_DAY, DEFAULT_LOAD_TS
+from tillstar.plans.common import CURRENT_ORDERS_SQL, DEFAULT_DAY, DEFAULT_LOAD_TS
+from tillstar.plans.retention import erase_expired_customers, load_current_orders
 from tillstar.plans.warehouse import (
     Warehouse,
     control_totals,
     day_range,
     facts_with_dimensions,
     load_range,
+    load_staging,
     merge_day,
 )
 from tillstar.session import scratch_root
@@ -179,6 +181,22 @@ def revenue_by_channel_version(spark: SparkSession, source_dir: str) -> DataFram
             .select("channel_id", "from_date", "to_date", "lines", "amount"))
 
 
+RETENTION_CUTOFF = dt.date(2024, 12, 31)
+
+
+def customer_retention_erasure(spark: SparkSession, source_dir: str, cutoff: dt.date = RETENTION_CUTOFF) -> DataFrame:
+    """Staged sales of the whole span after the ids of customers inactive since ``cutoff`` were erased."""
+    sources = Sources(spark, source_dir)
+    wh = Warehouse(spark, scratch_root(spark, "warehouse"))
+    start, end = _span(sources.order_headers(), "order_date")
+    with wh.draft() as draft:
+        load_staging(sources, draft, day_range(start, end), DEFAULT_LOAD_TS)
+        load_current_orders(sources, draft)
+    erase_expired_customers(spark, source_dir, wh.root, cutoff)
+    return wh.sales_transactions().select("order_date", "order_id", "order_item_id", "customer_id", "channel_id",
+                                          "product_id", "subtotal")
+
+
 # ---- reference SQL (DuckDB) ------------------------------------------------------------
 
 def _uuid_sql(namespace: str, *exprs: str) -> str:
@@ -407,3 +425,11 @@ SELECT DISTINCT * FROM (
     SELECT *, row_number() OVER (PARTITION BY channel_key ORDER BY from_date, channel_id) AS r FROM d)
     WHERE r > 1)
 """
+
+CUSTOMER_RETENTION_ERASURE_SQL = f"""
+WITH s AS ({_staged_day_sql("order_date")}),
+expired AS (SELECT customer_id FROM ({CURRENT_ORDERS_SQL}) GROUP BY 1 HAVING max(order_date) <= DATE '2024-12-31')
+SELECT order_date, order_id, order_item_id,
+  CASE WHEN customer_id NOT IN (SELECT customer_id FROM expired WHERE customer_id IS NOT NULL) THEN customer_id END AS customer_id,
+  channel_id, product_id, subtotal FROM s
+"""

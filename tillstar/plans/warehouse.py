@@ -20,7 +20,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
 from tillstar import schemas
 from tillstar.functions.calendar import month_key, parse_day
@@ -35,6 +35,7 @@ from tillstar.sources.tables import Sources, day_slice
 
 DAY = StructField("order_date", DateType())
 MONTH = StructField("order_month", IntegerType())
+ERASED = StructType([StructField("customer_hash", StringType())])
 
 
 class ControlTotalsError(ValueError):
@@ -79,10 +80,28 @@ class Warehouse:
 
     @contextmanager
     def draft(self, fresh: bool = False) -> Iterator[Warehouse]:
-        """A warehouse to load into; what was written is published when the block ends without an error."""
+        """A warehouse to load into; what was written is published when the block ends without an error.
+
+        If ``fresh``, it starts without tables, except for the list of erased customers.
+        """
         with self.store.change(fresh) as version:
+            if fresh:
+                self._keep_erased(version)
             yield replace(self, pinned=version)
 
+    def restore(self, number: int) -> int:
+        """Publish the tables of an earlier version as the newest one; returns its number."""
+        with self.store.change(fresh=True) as version:
+            earlier = self.store.version(number)
+            version.tables, version.notes = earlier.tables, earlier.notes
+            self._keep_erased(version)
+        return version.number
+
+    def _keep_erased(self, version: Version) -> None:
+        newest = self.store.version().tables
+        if "erased_customers" in newest:
+            version.tables["erased_customers"] = newest["erased_customers"]
+
     def loaded_days(self) -> dict[dt.date, str]:
         """The days loaded so far, each with the time of the newest order version its load knew."""
         return {dt.date.fromisoformat(d): mark for d, mark in self.version.notes.get("days", {}).items()}
@@ -129,6 +148,22 @@ class Warehouse:
         return schemas.conform(sources.channel_versions(), schemas.DIM_CHANNEL), None
 
 
+def customer_hash() -> Column:
+    """What the list of erased customers holds instead of an id."""
+    return F.sha2("customer_id", 256)
+
+
+def without_erased(wh: Warehouse, rows: DataFrame) -> DataFrame:
+    """``rows`` with the ``customer_id`` of erased customers set to NULL."""
+    if "erased_customers" not in wh.version.tables:
+        return rows
+    erased = wh.store.read(wh.version, "erased_customers", ERASED)
+    # Rows without a customer match nobody and stay spread over all tasks.
+    named = F.when(F.col("customer_hash").isNull(), F.col("customer_id"))
+    return rows.join(erased, customer_hash() == erased["customer_hash"], "left").select(
+        *[named.alias(c) if c == "customer_id" else F.col(c) for c in rows.columns])
+
+
 # ---- the individual loads, each into a draft -------------------------------------------
 
 def _replace_days(wh: Warehouse, table: str, rows: DataFrame, days: list[dt.date], keys: tuple[str, ...],
@@ -162,7 +197,7 @@ def load_staging(sources: Sources, wh: Warehouse, days: list[dt.date], load_ts:
     start, end = min(days), max(days)
     lines = staging.sales_transactions(headers, sources.order_lines(), sources.products(), sources.channels(),
                                        start, end, load_ts).where(on_days("order_date", days))
-    _replace_days(wh, "stg_sales_transactions", lines, days, schemas.KEYS["stg_sales_transactions"],
+    _replace_days(wh, "stg_sales_transactions", without_erased(wh, lines), days, schemas.KEYS["stg_sales_transactions"],
                   ("order_id", "order_item_id"))
     performance = staging.channel_performance(headers, sources.channels(), start, end, load_ts)
     _replace_days(wh, "stg_channel_performance", performance.where(on_days("order_date", days)), days,

@@ -165,13 +165,6 @@ class TableStore:
             create_text(self.spark, self._file(draft.number, "failed"), f"{type(error).__name__}: {error}")
             raise
 
-    def restore(self, number: int) -> int:
-        """Publish an earlier version anew, as the newest; returns its new number."""
-        with self.change(fresh=True) as draft:
-            earlier = self.version(number)
-            draft.tables, draft.notes = earlier.tables, earlier.notes
-        return draft.number
-
     def _take_number(self) -> int:
         number = max(self._numbers("started"), default=0) + 1
         while True:

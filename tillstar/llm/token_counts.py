@@ -47,40 +47,61 @@ class PrefixCounts(dict):
                   if not (self.encoder.is_control(i) or self.encoder.is_byte(i) or self.encoder.is_unknown(i))]
         if any(BLANK in piece.lstrip(BLANK) for piece in pieces):
             raise ValueError("the vocabulary has pieces that continue over a blank")
-        self.pieces = frozenset(pieces)
-        self.longest = max(map(len, pieces))
-        self.fits: dict[tuple[str, str], bool] = {}
-        # The word worked out last: the token count and the last token of each of its prefixes.
-        self.latest, self.counts, self.lasts = "", [0], [""]
+        # For each piece, whether it can follow a given token.
+        self.follows: dict[str, dict[str, bool]] = {piece: {} for piece in pieces}
+        self.begins = frozenset(piece[:n] for piece in pieces for n in range(1, len(piece) + 1))
+        self.steps: dict[str, tuple[str, list]] = {}
+        self.known_fits = 0
+        # The word worked out last. For each of its prefixes: the token count, the last token, and the
+        # longest end of it that begins a piece.
+        self.latest, self.counts, self.lasts, self.open = "", [0], [""], [""]
 
     def _fit(self, before: str, last: str) -> bool:
         """Whether two neighbouring tokens are what their joint text encodes to."""
-        if len(self.fits) > CACHED_WORDS:
-            self.fits.clear()
+        if self.known_fits > CACHED_WORDS:
+            self.known_fits = 0
+            for known in self.follows.values():
+                known.clear()
         tokens = self.encoder.encode(GUARD + before + last, out_type=str)[2:]
-        self.fits[before, last] = fit = tokens == ([before, last] if before else [last])
+        self.follows[last][before] = fit = tokens == ([before, last] if before else [last])
+        self.known_fits += 1
         return fit
 
+    def _step(self, text: str) -> tuple[str, list]:
+        """The longest end of ``text`` that begins a piece, and all pieces it ends with, the longest first."""
+        if len(self.steps) > CACHED_WORDS:
+            self.steps.clear()
+        rest = text
+        while rest and rest not in self.begins:
+            rest = rest[1:]
+        ends = (rest[n:] for n in range(len(rest)))
+        self.steps[text] = found = rest, [(len(end), end, self.follows[end]) for end in ends if end in self.follows]
+        return found
+
     def __missing__(self, word: str) -> bytes:
-        pieces, fits, longest = self.pieces, self.fits, self.longest
-        counts, lasts, shared = self.counts, self.lasts, 0
+        steps = self.steps
+        counts, lasts, opened, shared = self.counts, self.lasts, self.open, 0
         for a, b in zip(word, self.latest):
             if a != b:
                 break
             shared += 1
         self.latest = word
-        del counts[shared + 1:], lasts[shared + 1:]
-        for end in range(shared + 1, len(word) + 1):
-            for start in range(max(0, end - longest), end):
-                last = word[start:end]
-                if last in pieces:
-                    fit = fits.get((lasts[start], last))
-                    if fit or fit is None and self._fit(lasts[start], last):
-                        counts.append(counts[start] + 1)
-                        lasts.append(last)
-                        break
+        del counts[shared + 1:], lasts[shared + 1:], opened[shared + 1:]
+        rest, end = opened[shared], shared
+        for char in word[shared:]:
+            text = rest + char
+            rest, pieces = steps.get(text) or self._step(text)
+            opened.append(rest)
+            end += 1
+            for size, last, follows in pieces:
+                before = lasts[end - size]
+                fit = follows.get(before)
+                if fit or fit is None and self._fit(before, last):
+                    counts.append(counts[end - size] + 1)
+                    lasts.append(last)
+                    break
             else:  # a character outside the vocabulary: a token for each byte, and nothing joins it
-                counts.append(counts[-1] + len(word[end - 1].encode()))
+                counts.append(counts[-1] + len(char.encode()))
                 lasts.append("")
         found = array("i", counts[1:]).tobytes()
         if len(word) <= CACHED_LENGTH:

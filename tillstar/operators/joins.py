@@ -32,13 +32,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, *,
 
     With ``estimate`` (for plans that cannot multiply rows) the proof is
     Catalyst's size estimate, which costs no job. Otherwise the rows are
-    counted, reading at most ``max_rows + 1`` of them. Beyond the bound the
-    frame is returned unmarked and the planner chooses the join.
+    counted, each task for itself. Beyond the bound the frame is returned
+    unmarked and the planner chooses the join.
     """
     if estimate:
         size = estimated_bytes(df)
         if size is not None:
             return F.broadcast(df) if size <= max_bytes else df
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df)
     return df

@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tillstar.llm import arrowtext as at
 from tillstar.llm.components import components
@@ -153,28 +154,39 @@ def _sign(weights: ShingleWeights):
     return sign
 
 
-def _rarest(weights: ShingleWeights, threshold: float):
-    """Task function: the rarest shingles of each text, its weight, and the weight from each of them on.
+def _weighed(weights: ShingleWeights):
+    """Task function: all distinct shingles of each text, with their weights and the text's whole weight."""
 
-    With all shingles in one order, what two texts share lies from their first
-    common shingle on. At a similarity of ``threshold`` that is at least this part
-    of either text, so the first common shingle is among the ones returned.
-    """
-
-    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in at.small_batches(batches, "text"):
             keys, row, times = _shingle_sets(batch.column("text"))
-            order = np.lexsort((keys, weights.shares(keys), row))
-            keys, row, weight = keys[order], row[order], weights.weigh(keys, times)[order].astype(np.float64)
+            weight = weights.weigh(keys, times).astype(np.float64)
             total = np.bincount(row, weights=weight, minlength=batch.num_rows)
-            rest = np.cumsum(total)[row] - np.cumsum(weight) + weight
-            kept = np.flatnonzero(rest >= threshold * total[row] - 1e-3)
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(name).take(pa.array(row[kept])) for name in ("id", "label")),
-                 pa.array(keys[kept].astype(np.int64)), pa.array(rest[kept]), pa.array(total[row[kept]])],
-                names=["id", "label", "shingle", "rest", "total"])
+                [*(batch.column(name).take(pa.array(row)) for name in ("id", "label")),
+                 pa.array(keys.astype(np.int64)), pa.array(weight), pa.array(total[row])],
+                names=["id", "label", "shingle", "weight", "total"])
+
+    return weighed
 
-    return rarest
+
+def rarest_shingles(shingles: DataFrame, threshold: float) -> DataFrame:
+    """The rarest ``shingles`` of each text, with the weight from each of them on (``rest``).
+
+    With all shingles in one order, what two texts share lies from their first
+    common shingle on. At a similarity of ``threshold`` that is at least this part
+    of either text, so the first common shingle is among the ones returned. The
+    order follows exact counts over these texts, so a passage that many share comes
+    last and does not bring them together.
+    """
+    often = (shingles.groupBy(F.col("shingle").alias("common")).agg(F.count("*").alias("n")).where("n > 1"))
+    onwards = Window.partitionBy("id").orderBy(F.col("n").desc(), F.col("shingle").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return (shingles.join(often, F.col("shingle") == F.col("common"), "left").withColumn("n", F.coalesce("n", F.lit(1)))
+            .withColumn("rest", F.sum("weight").over(onwards))
+            # A shingle of one text alone leads to no other.
+            .where((F.col("n") > 1) & (F.col("rest") >= threshold * F.col("total") - 1e-3))
+            .select("id", "label", "shingle", "rest", "total"))
 
 
 def _measure(weights: ShingleWeights):
@@ -240,10 +252,10 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     groups = members.join(components(links), "id", "left").select("bucket", "id", F.coalesce("label", "id").alias("label"))
     mixed = groups.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     unsettled = groups.join(mixed, "bucket").select("id", "label").distinct()
-    shingles = stored(
+    weighed = stored(
         texts.join(unsettled, F.col("doc_id") == F.col("id")).select("id", "label", "text")
-        .mapInArrow(_rarest(weights, threshold), f"id {kind}, label {kind}, shingle long, rest double, total double"),
-        "shingles")
+        .mapInArrow(_weighed(weights), f"id {kind}, label {kind}, shingle long, weight double, total double"), "weighed")
+    shingles = stored(rarest_shingles(weighed, threshold), "shingles")
     # The largest group at a shingle meets the others but not itself.
     largest = (shingles.groupBy("shingle", "label").agg(F.count("*").alias("n")).groupBy("shingle")
                .agg(F.max_by("label", F.struct("n", "label")).alias("largest"), F.count("*").alias("groups"))

@@ -158,7 +158,7 @@ def _weighed(weights: ShingleWeights):
     """Task function: all distinct shingles of each text, with their weights and the text's whole weight."""
 
     def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in at.small_batches(batches, "text"):
+        for batch in at.small_batches(batches, "text", 1 << 17):
             keys, row, times = _shingle_sets(batch.column("text"))
             weight = weights.weigh(keys, times).astype(np.float64)
             total = np.bincount(row, weights=weight, minlength=batch.num_rows)

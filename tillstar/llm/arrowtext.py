@@ -17,6 +17,9 @@ import pyarrow.compute as pc
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
+# Everything in ASCII but letters and digits: white space, punctuation, comment marks.
+PUNCTUATION = np.array([code < 128 and not chr(code).isalnum() for code in range(256)])
+
 # Lower-cases A to Z and leaves every other byte as it is.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -77,9 +80,10 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_spans(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and the number of words before each row."""
-    inside = ~SPACE[data]
+def word_spans(data: np.ndarray, rows: np.ndarray,
+               between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and the number of words before each row; ``between`` marks the bytes around words."""
+    inside = ~between[data]
     before = np.zeros_like(inside)
     before[1:] = inside[:-1]
     before[rows[:-1][rows[:-1] < len(data)]] = False

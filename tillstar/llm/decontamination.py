@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.llm.storage import stored
+
 # Marked positions of each seed. Any eight words in a row with one or two of
 # them changed still match at least one of the seeds in most places.
 SEEDS = ((0, 1, 2, 4, 7), (0, 3, 5, 6, 7))
@@ -29,25 +31,35 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
-def _seeds(texts: DataFrame) -> DataFrame:
+def _seeds(texts: DataFrame, span: int = SPAN, seeds: tuple = SEEDS) -> DataFrame:
     """From (id, words): one row (id, at, seed) for each seed at each word where it fits.
 
     The word list is zipped with shifted copies of itself, which keeps the
     hashing in generated code.
     """
-    shifted = [F.slice("words", k + 1, F.size("words") - SPAN + 1).alias(f"w{k}") for k in range(SPAN)]
-    hashes = [F.xxhash64(F.lit(n), *[F.col(f"run.w{k}") for k in mask]) for n, mask in enumerate(SEEDS)]
-    return (texts.where(F.size("words") >= SPAN)
+    shifted = [F.slice("words", k + 1, F.size("words") - span + 1).alias(f"w{k}") for k in range(span)]
+    hashes = [F.xxhash64(F.lit(n), *[F.col(f"run.w{k}") for k in mask]) for n, mask in enumerate(seeds)]
+    return (texts.where(F.size("words") >= span)
             .select("id", F.posexplode(F.arrays_zip(*shifted)).alias("at", "run"))
             .select("id", "at", F.explode(F.array(*hashes)).alias("seed")))
 
 
+def _blocks(texts: DataFrame, size: int) -> DataFrame:
+    """From (id, words): overlapping runs of words (id, block, words), one from every ``size`` words on, twice as long.
+
+    Any ``size`` words in a row lie whole in one of them.
+    """
+    starts = F.sequence(F.lit(0), F.floor((F.size("words") - 1) / size).cast("int"))
+    return texts.select("id", "words", F.explode(starts).alias("block")).select(
+        "id", "block", F.slice("words", F.col("block") * size + 1, 2 * size).alias("words"))
+
+
 def _matches(mask: Column) -> Column:
     return F.length(F.replace(mask, F.lit("0"), F.lit("")))
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.8,
-                       min_run: int = 13) -> DataFrame:
+                       min_run: int = 13, min_words: int = 5) -> DataFrame:
     """Documents that hold a benchmark item: doc_id, item_id, first_word, share.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. An item is
@@ -58,29 +70,40 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_share: float =
     ``share`` is the part of the item's words found, and ``first_word`` counts the
     words before the place where the item begins, going by its best stretch; it is 0
     where the document opens inside the item.
-    Items of fewer than eight words are not searched. Case and punctuation do not
-    matter. Null and empty texts hold nothing, and rows without an id are not searched.
+    Items of fewer than eight words must stand in the document word for word, and
+    those of fewer than ``min_words`` say too little to be searched. Case and punctuation
+    do not matter. Null and empty texts hold nothing, and rows without an id are not
+    searched. Rows that share an id count as one document or item.
     """
     items = (benchmark.where("item_id is not null")
-             .select(F.col("item_id").alias("id"), _words(F.col("text")).alias("words")).distinct())
-    lookup = _seeds(items).select("seed", F.col("id").alias("item_id"), F.col("at").alias("item_at"))
-    small = lookup.count() <= BROADCAST_SEEDS
-    known = F.broadcast if small else lambda df: df
+             .select(F.col("item_id").alias("id"), _words(F.col("text")).alias("words")).distinct()
+             .where(F.size("words") >= min_words))
     texts = (docs.where("doc_id is not null and text is not null")
              .select(F.col("doc_id").alias("id"), _words(F.col("text")).alias("words")))
-    hits = (_seeds(texts).join(known(lookup), "seed")
-            .select("id", "item_id", (F.col("at") - F.col("item_at")).alias("first_word")).distinct()
-            .join(known(items.select(F.col("id").alias("item_id"), F.col("words").alias("item"))), "item_id"))
+    longest = items.agg(F.max(F.size("words"))).first()[0] or 1
+    short = [r.n for r in items.select(F.size("words").alias("n")).where(F.col("n") < SPAN).distinct().collect()]
+    lookup, sought = _seeds(items), _seeds(texts)
+    for n in short:
+        whole = n, (tuple(range(n)),)
+        lookup = lookup.union(_seeds(items.where(F.size("words") == n), *whole))
+        sought = sought.union(_seeds(texts, *whole))
+    lookup = lookup.select("seed", F.col("id").alias("item_id"), F.col("at").alias("item_at"))
+    known = F.broadcast if lookup.count() <= BROADCAST_SEEDS else lambda df: df
+    hits = stored(sought.join(known(lookup), "seed")
+                  .select("id", "item_id", (F.col("at") - F.col("item_at")).alias("first_word")).distinct(), "hits")
+    # Only documents with a hit are split again, each once, and a hit meets no more of them than its item covers.
+    blocks = _blocks(texts.join(hits.select("id").distinct(), "id", "left_semi"), longest)
+    near = (hits.withColumn("block", F.floor(F.greatest("first_word", F.lit(0)) / longest).cast("int"))
+            .join(known(items.select(F.col("id").alias("item_id"), F.col("words").alias("item"))), "item_id")
+            .join(blocks, ["id", "block"]))
     # One character for each word of the item: 1 where the document has the same word.
     # Words of the item that would stand before the document meet empty ones.
     missing = F.greatest(-F.col("first_word"), F.lit(0))
+    inside = F.greatest("first_word", F.lit(0)) - F.col("block") * longest
     mask = F.array_join(F.zip_with(
-        "item", F.concat(F.array_repeat(F.lit(""), missing),
-                         F.slice("words", F.greatest("first_word", F.lit(0)) + 1, F.size("item") - missing)),
+        "item", F.concat(F.array_repeat(F.lit(""), missing), F.slice("words", inside + 1, F.size("item") - missing)),
         lambda a, b: F.when(a == b, "1").otherwise("0")), "")
-    laid = (docs.where("doc_id is not null").select(F.col("doc_id").alias("id"), "text").join(hits, "id")
-            .withColumn("words", _words(F.col("text")))
-            .select("id", "item_id", "first_word", F.size("item").alias("size"), mask.alias("mask")))
+    laid = near.select("id", "item_id", "first_word", F.size("item").alias("size"), mask.alias("mask"))
     # Two changed words in a row end a stretch.
     stretches = F.split("mask", "(?<=00)(?=1)")
     long_ones = F.array_join(F.transform(stretches, lambda s: F.when(_matches(s) >= MIN_STRETCH, s).otherwise(

@@ -8,6 +8,8 @@ Everything runs as DataFrame functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -19,6 +21,8 @@ from pyspark.sql import functions as F
 CANDIDATE = r"(?<![A-Za-z0-9+/_.\-])(?=[A-Za-z+/_.\-]{0,80}[0-9])[A-Za-z0-9+/_.\-]{16,}+(?!@)"
 # Characters before a candidate that are looked at.
 CONTEXT = 40
+# Candidates whose places are added up one by one.
+CHUNK = 256
 
 # Words that occur inside names, paths and placeholders but not in generated values.
 DICTIONARY = ("example sample test demo dummy placeholder change your here key token secret password user admin "
@@ -36,22 +40,41 @@ def _share_removed(value: Column, pattern: str) -> Column:
     return 1 - F.length(F.regexp_replace(value, pattern, "")) / F.length(value)
 
 
+def _given(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with ``value`` worked out once, also where ``then`` uses it for every element of an array."""
+    return F.get(F.transform(F.array(value), then), 0)
+
+
+def _running_sums(steps: Column) -> Column:
+    """Sums of the array ``steps`` up to each element, from the sums of whole chunks and the rest of one."""
+    total = lambda first, count: F.aggregate(F.slice(steps, first + 1, count), F.lit(0), lambda a, b: a + b)
+    chunks = F.transform(F.sequence(F.lit(0), F.floor(F.size(steps) / CHUNK).cast("int")),
+                         lambda chunk: total(chunk * CHUNK, F.lit(CHUNK)))
+    before = F.aggregate(chunks, F.array(F.lit(0)), lambda done, one: F.concat(done, F.array(F.element_at(done, -1) + one)))
+    return _given(before, lambda before: F.transform(steps, lambda _, i: F.get(
+        before, F.floor(i / CHUNK).cast("int")) + total(i - i % CHUNK, i % CHUNK + 1)))
+
+
 def candidates(texts: DataFrame, keep: list[str]) -> DataFrame:
     """Columns ``keep`` and one row per candidate: its place in the text, value and context."""
-    found = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
-    # Each candidate begins after the one before it and the text between them.
-    steps = F.transform("found", lambda value, i: F.length(F.get("between", i)) + F.when(i == 0, 1).otherwise(
-        F.length(F.get("found", i - 1))))
-    places = F.aggregate(steps, F.array().cast("array<int>"), lambda done, step: F.concat(
-        done, F.array(step + F.coalesce(F.get(done, F.size(done) - 1), F.lit(0)))))
-    located = (texts.select(*keep, "text", found.alias("found")).where(F.size("found") > 0)
-               .withColumn("between", F.split("text", CANDIDATE))
-               .select(*keep, "text", F.inline(F.arrays_zip(places.alias("place"), F.col("found").alias("value"))))
-               .toDF(*keep, "text", "place", "value"))
-    return located.select(
-        *keep, "place", "value",
-        F.substring("text", F.greatest(F.col("place") - CONTEXT, F.lit(1)),
-                    F.least(F.col("place") - 1, F.lit(CONTEXT))).alias("context"))
+
+    def located(parts: Column) -> Column:
+        found, between = parts["found"], parts["between"]
+        # Each candidate begins after the one before it and the text between them.
+        steps = F.transform(found, lambda _, i: F.length(F.get(between, i)) + F.coalesce(
+            F.length(F.get(found, i - 1)), F.lit(1)))
+        # Three candidates are longer than a context.
+        context = lambda i: F.right(F.concat(
+            *[F.coalesce(F.get(part, i - back), F.lit("")) for back in (3, 2, 1) for part in (between, found)],
+            F.get(between, i)), F.lit(CONTEXT))
+        return _given(steps, lambda steps: F.arrays_zip(
+            _running_sums(steps).alias("place"), found.alias("value"),
+            F.transform(found, lambda _, i: context(i)).alias("context")))
+
+    parts = F.struct(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("found"),
+                     F.split("text", CANDIDATE).alias("between"))
+    return (texts.where(F.col("text").rlike(CANDIDATE)).select(*keep, F.inline(_given(parts, located)))
+            .toDF(*keep, "place", "value", "context"))
 
 
 def with_features(found: DataFrame) -> DataFrame:

@@ -23,6 +23,8 @@ from tillstar.session import scratch_root
 INDEX_COLUMNS = ("file string, offset long, length long, page_id long, url string, "
                  "payload_digest string, record_type string")
 READ_BYTES = 8 << 20
+# Bytes of archives that one task reads.
+TASK_BYTES = 16 << 20
 GAP_BYTES = 64 << 10
 
 
@@ -147,7 +149,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
-    return (index.select("file", "offset", "length").repartitionByRange("file", "offset")
+    size = index.agg(F.sum("length")).first()[0] or 0
+    return (index.select("file", "offset", "length")
+            .repartitionByRange(1 + size // TASK_BYTES, "file", "offset")
             .sortWithinPartitions("file", "offset")
             .mapInArrow(read, "page_id long, url string, payload_bytes long, payload_digest string, "
                               "record_type string, refers_to long, payload string"))

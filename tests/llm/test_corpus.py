@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -9,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tillstar.llm import warc
 from tillstar.llm.decontamination import benchmark_overlaps
-from tillstar.llm.license_scan import find_licenses
+from tillstar.llm.license_scan import NOTICES, find_licenses
 from tillstar.llm.line_dedup import drop_repeated_lines
 from tillstar.llm.near_duplicates import near_duplicate_classes
 from tillstar.llm.quality_rules import judge_quality, language_references
-from tillstar.llm.secret_scan import candidates, find_secrets, train_secret_filter
+from tillstar.llm.secret_scan import CANDIDATE, candidates, find_secrets, train_secret_filter
 from tillstar.llm.source_mixing import mix_sources
 from tillstar.llm.token_counts import prefix_token_counts, token_counts
 from tillstar.llm.toxicity import train_toxicity
@@ -128,6 +129,38 @@ def test_benchmark_items_are_found_at_both_ends_of_a_document(spark):
     assert {(r.doc_id, r.first_word, round(r.share, 2)) for r in found} == {(1, 0, 0.83), (2, 30, 0.83)}
 
 
+def test_short_benchmark_items_stand_word_for_word(spark):
+    items = {1: "what is the capital of France", 2: "name the largest planet", 3: " ".join(prose(602, 20))}
+    docs = frame(spark, {1: "Quiz: What is the capital of France?", 2: "what was the capital of France", 3: "name the largest planet",
+                         4: items[3], 5: ""})
+    found = benchmark_overlaps(docs, spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.first_word) for r in found} == {(1, 1, 1), (4, 3, 0)}
+
+
+def test_benchmark_items_far_into_a_long_document(spark):
+    items = {i: prose(700 + i, 15 + i) for i in range(30)}
+    words, places = prose(9, 3000), {}
+    for i, item in items.items():
+        words += item + prose(800 + i, 7 * i)
+        places[i] = len(words) - 7 * i - len(item)
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in items.items()], "item_id long, text string")
+    found = benchmark_overlaps(frame(spark, {1: " ".join(words)}), benchmark).collect()
+    assert {r.item_id: (r.first_word, r.share) for r in found} == {i: (place, 1.0) for i, place in places.items()}
+
+
+def test_corpus_operators_on_empty_tables(spark):
+    docs = frame(spark, {1: "x"}).limit(0)
+    benchmark = spark.createDataFrame([], "item_id long, text string")
+    assert benchmark_overlaps(docs, benchmark).count() == benchmark_overlaps(frame(spark, {1: "x"}), benchmark).count() == 0
+    assert find_licenses(docs).count() == candidates(docs, ["doc_id"]).count() == 0
+    assert near_duplicate_classes(docs).count() == drop_repeated_lines(docs).count() == 0
+
+
+def test_line_dedup_keeps_columns_with_clashing_names(spark):
+    docs = frame(spark, {1: "a\nb"}).withColumn("cleaned", F.lit(3)).withColumn("keys", F.lit(4))
+    assert drop_repeated_lines(docs).first().asDict() == {**docs.first().asDict(), "n_lines": 2, "n_dropped": 0}
+
+
 def test_mixing_meets_its_limit_and_uses_every_document(spark):
     texts = {i: " ".join(prose(i, 50)) for i in range(400)}
     docs = frame(spark, texts).withColumn("source", F.when(F.col("doc_id") < 300, "big").when(F.col("doc_id") < 390, None)
@@ -183,6 +216,18 @@ def test_short_notices_and_license_versions(spark):
         (1, "All rights reserved"), (2, "GPL-2.0"), (3, "CC-BY-SA-4.0"), (4, "LGPL-3.0")}
 
 
+def test_license_notices_in_other_words_and_in_comments(spark):
+    permission = next(text for name, text in NOTICES if name == "MIT" and len(text) > 100).split()
+    comment = "\n".join("# " + " ".join(permission[i:i + 9]) for i in range(0, len(permission), 9))
+    lines = {1: "Released under the MIT License, see the file", 2: comment, 3: "GNU General Public License version 3",
+             4: "(licensed under the Apache License, Version 2.0)", 5: "// SPDX-License-Identifier: MIT",
+             6: " * SPDX-License-Identifier: BSD-3-Clause", 7: comment.replace("# ", " * ")}
+    docs = frame(spark, {**{i: f"{' '.join(prose(i, 20))}\n{line}\n{' '.join(prose(i, 20))}" for i, line in lines.items()},
+                         8: "the general public has a license to drive, version 3", 9: "all rights are reserved"})
+    assert {(r.doc_id, r.license) for r in find_licenses(docs).collect()} == {
+        (1, "MIT"), (2, "MIT"), (3, "GPL-3.0"), (4, "Apache-2.0"), (5, "MIT"), (6, "BSD-3-Clause"), (7, "MIT")}
+
+
 def test_secret_candidates_have_a_row_for_each_place(spark):
     # Made up for the test.
     value, long = "a1b2c3d4e5f6a7b8c9d0", "k9" * 400
@@ -192,6 +237,25 @@ def test_secret_candidates_have_a_row_for_each_place(spark):
     assert rows[1].context.endswith("password=")
 
 
+def test_secret_candidates_match_brute_force(spark):
+    # Made up for the test.
+    rng = random.Random(11)
+    texts = {i: "".join(rng.choices(["a1b2c3d4e5f6a7b8c9", "0123456789abcdefXYZ", " ", "\n", "key: ", "é "], k=700))
+             for i in range(6)}
+    pattern = re.compile(CANDIDATE)
+    expected = {(i, m.start() + 1, m[0], text[max(m.start() - 40, 0):m.start()])
+                for i, text in texts.items() for m in pattern.finditer(text)}
+    assert len(expected) > 1500 // 2
+    assert {tuple(r) for r in candidates(frame(spark, texts), ["doc_id"]).collect()} == expected
+
+
+def test_secrets_of_a_text_with_very_many_candidates(spark):
+    # Made up for the test.
+    text = " ".join(f"value{i:012d}" for i in range(60_000))
+    last = candidates(frame(spark, {1: text}), ["doc_id"]).orderBy(F.col("place").desc()).first()
+    assert text[last.place - 1:] == last.value
+
+
 def test_secret_filter_rejects_look_alikes(spark):
     # Made up for the test: random values after a password, digests after a commit.
     value = F.substring(F.sha2(F.col("id").cast("string"), 256), 1, 24)

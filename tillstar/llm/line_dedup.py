@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tillstar.llm import arrowtext as at
-from tillstar.llm.storage import stored
+from tillstar.llm.storage import limit_batches, stored
 
 
 def _line_keys(texts: pa.Array, min_chars: int) -> tuple[np.ndarray, ...]:
@@ -90,6 +90,8 @@ def _seen_twice(docs: DataFrame, min_chars: int, max_bits: int) -> SeenTwice:
     breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"), F.lit("")))
     lines = docs.agg(F.sum(breaks + 1)).first()[0] or 0
     bits = min(max_bits, max(1 << 16, 1 << int(8 * lines).bit_length()))
+    if not lines:
+        return SeenTwice(bits)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = SeenTwice(bits)
@@ -169,9 +171,12 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
     a doc_id keep all lines and are not counted; rows that repeat a doc_id count
     as one document.
     """
+    limit_batches(docs.sparkSession)
     drops = repeated_lines(docs, min_chars, min_docs, max_bits)
     others = [docs[c] for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
     joined = docs.join(drops, docs["doc_id"] == drops["id"], "left")
-    cleaned = joined.select(*others, _without(docs["text"], drops["keys"]).alias("cleaned"))
-    return cleaned.select(*[c for c in cleaned.columns if c != "cleaned"], "cleaned.*").select(
+    # Longer than any column name of the documents, so it can't clash with one.
+    result = "_".join(["cleaned", *docs.columns])
+    cleaned = joined.select(*others, _without(docs["text"], drops["keys"]).alias(result))
+    return cleaned.select(*[F.col(f"`{c}`") for c in cleaned.columns if c != result], F.col(f"`{result}`.*")).select(
         *docs.columns, *[c for c in ("n_lines", "n_dropped") if c not in docs.columns])

@@ -25,7 +25,7 @@ from pyspark.sql.window import Window
 
 from tillstar.llm import arrowtext as at
 from tillstar.llm.components import components
-from tillstar.llm.storage import stored
+from tillstar.llm.storage import limit_batches, stored
 
 SHINGLE_WORDS = 5
 BANDS, BAND_SIZE = 12, 3
@@ -81,8 +81,9 @@ def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def shingle_weights(docs: DataFrame) -> ShingleWeights:
     """Weights from the document frequencies of all shingles of all documents."""
     parts = docs.select("text").mapInArrow(_count_shingles, "docs long, counts binary").rdd
+    none = 0, np.zeros(DEPTH << WIDTH_BITS, dtype=np.int64)
     total, counts = (parts.map(lambda r: (r.docs, np.frombuffer(r.counts, np.int64)))
-                     .treeReduce(lambda a, b: (a[0] + b[0], a[1] + b[1])))
+                     .treeReduce(lambda a, b: (a[0] + b[0], a[1] + b[1])) if parts.getNumPartitions() else none)
     return ShingleWeights(np.clip(counts.reshape(DEPTH, -1) / max(total, 1), 1e-12, 1).astype(np.float32))
 
 
@@ -224,6 +225,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     A bucket of many copies costs one comparison per member, not all pairs: members
     that are connected by then are not compared again.
     """
+    limit_batches(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
     weights = shingle_weights(docs)

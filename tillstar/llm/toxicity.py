@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm import arrowtext as at
-from tillstar.llm.storage import stored
+from tillstar.llm.storage import limit_batches, stored
 
 SIZES = (3, 4, 5)
 FACTOR = np.uint64(at.BASE)
@@ -123,6 +123,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000,
     null id, text or label are not used. Without texts of both labels every
     text scores the share of toxic ones.
     """
+    limit_batches(docs.sparkSession)
     chosen = (labels.where("doc_id is not null and toxic is not null")
               .select(F.col("doc_id").alias("id"), F.col("toxic").cast("int").alias("label"))
               .orderBy(F.xxhash64("id"), "id").limit(max_rows))

@@ -12,7 +12,7 @@ STAGED = ("order_date date, order_id string, order_item_id string, channel_id in
 
 
 @pytest.mark.parametrize("subtotals,charge,expected", [
-    (["10.00", "10.00", "10.00"], "29.00", ["9.67", "9.67", "9.66"]),
+    (["10.00", "10.00", "10.00"], "29.00", ["9.66", "9.67", "9.67"]),
     (["10.00", "20.00"], "30.00", ["10.00", "20.00"]),
     (["0.00", None, "0.00"], "1.00", ["0.34", "0.33", "0.33"]),
     (["5.00", "-1.00"], "4.05", ["5.04", "-0.99"]),

@@ -2,10 +2,10 @@
 
 import os
 import random
-import re
 from collections import Counter, defaultdict
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from tillstar.llm import warc
@@ -237,12 +237,21 @@ def test_secret_candidates_have_a_row_for_each_place(spark):
     assert rows[1].context.endswith("password=")
 
 
+def test_short_and_digitless_secrets_are_candidates(spark):
+    # Made up for the test.
+    text = ("password: hunter! api_key='QwErTyUiOpAsDfGh' pwd=\"x@y#z9!k\", aBcDeFgHiJkLmNoPqR "
+            "password: no internationalizationwords the secret is out: everybody")
+    rows = candidates(frame(spark, {1: text}), ["doc_id"]).orderBy("place").collect()
+    assert [r.value for r in rows] == ["hunter!", "QwErTyUiOpAsDfGh", "x@y#z9!k", "aBcDeFgHiJkLmNoPqR"]
+
+
 def test_secret_candidates_match_brute_force(spark):
     # Made up for the test.
     rng = random.Random(11)
-    texts = {i: "".join(rng.choices(["a1b2c3d4e5f6a7b8c9", "0123456789abcdefXYZ", " ", "\n", "key: ", "é "], k=700))
+    texts = {i: "".join(rng.choices(["a1b2c3d4e5f6a7b8c9", "0123456789abcdefXYZ", " ", "\n", "key: ", "é ",
+                                       "password: ", "hunter!", "pwd=\"", "aBcDeFgHiJkLmNoPqR", "x@y"], k=700))
              for i in range(6)}
-    pattern = re.compile(CANDIDATE)
+    pattern = regex.compile(CANDIDATE)
     expected = {(i, m.start() + 1, m[0], text[max(m.start() - 40, 0):m.start()])
                 for i, text in texts.items() for m in pattern.finditer(text)}
     assert len(expected) > 1500 // 2

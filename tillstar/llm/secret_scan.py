@@ -1,7 +1,7 @@
 """Secrets in texts: a pattern search whose false positives a random forest removes.
 
-Candidates are long runs of letters and digits that look generated. The forest
-sees their length, how often neighbouring characters change class, how much of
+Candidates are long runs of letters and digits that look generated, and whatever is
+assigned to a name such as "password". The forest sees their length, how often neighbouring characters change class, how much of
 them dictionary words cover, whether they are part of a path, and the words before them.
 Everything runs as DataFrame functions.
 """
@@ -17,8 +17,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A run of 16 characters or more with a digit that is not part of a mail address.
-CANDIDATE = r"(?<![A-Za-z0-9+/_.\-])(?=[A-Za-z+/_.\-]{0,80}[0-9])[A-Za-z0-9+/_.\-]{16,}+(?!@)"
+RUN = r"A-Za-z0-9+/_.\-"
+# A run of 16 characters or more, not part of a mail address, that has a digit or
+# changes three times from small to capital letters.
+LONG_RUN = rf"(?<![{RUN}])(?=[A-Za-z+/_.\-]*+[0-9]|(?:[A-Z]*+[a-z]++){{3}}[A-Z])[{RUN}]{{16,}}+(?!@)"
+# Six characters or more behind a name for secrets and "=" or ":". The first
+# look back is short, as it is tried everywhere.
+ASSIGNED = (r"(?<=[=:][ \"']{0,2})(?<=(?i:password|passwd|pwd|secret|token|api.?key|access.?key|credential)"
+            r"[\"']?\s{0,2}[=:][ \"']{0,2})[^\s\"'<>,;]{6,}+")
+CANDIDATE = f"{LONG_RUN}|{ASSIGNED}"
 # Characters before a candidate that are looked at.
 CONTEXT = 40
 # Candidates whose places are added up one by one.
@@ -63,9 +70,9 @@ def candidates(texts: DataFrame, keep: list[str]) -> DataFrame:
         # Each candidate begins after the one before it and the text between them.
         steps = F.transform(found, lambda _, i: F.length(F.get(between, i)) + F.coalesce(
             F.length(F.get(found, i - 1)), F.lit(1)))
-        # Three candidates are longer than a context.
+        # Six candidates and what parts them are longer than a context.
         context = lambda i: F.right(F.concat(
-            *[F.coalesce(F.get(part, i - back), F.lit("")) for back in (3, 2, 1) for part in (between, found)],
+            *[F.coalesce(F.get(part, i - back), F.lit("")) for back in range(6, 0, -1) for part in (between, found)],
             F.get(between, i)), F.lit(CONTEXT))
         return _given(steps, lambda steps: F.arrays_zip(
             _running_sums(steps).alias("place"), found.alias("value"),

@@ -170,3 +170,13 @@ def test_lines_of_other_days_are_dropped_before_the_copies_are_folded(spark, sf0
     plan = staged._jdf.queryExecution().optimizedPlan().toString()
     below_fold = plan[re.search(r"Aggregate \[[^\]]*item_id", plan).start():]
     assert re.search(r"Join LeftSemi.*rightHint=\(strategy=broadcast\)", below_fold)
+
+
+def test_pairs_of_orders_with_the_same_many_products(spark):
+    # Made-up orders: 20 with the same 40 products, which have 2^40 common sets but 780 pairs, and one long order.
+    rows = [(f"O{o}", f"P{p:02}") for o in range(20) for p in range(40)] + [("long", f"L{p:04}") for p in range(1200)]
+    lines = spark.createDataFrame(rows, "order_id string, product_id string")
+    found = baskets.pair_affinity(lines, 20).collect()
+    assert len(found) == 40 * 39 // 2
+    assert {(r.pair_orders, r.a_orders, r.b_orders, r.lift) for r in found} == {(20, 20, 20, 20 * 21.0 / 400)}
+    assert baskets.pair_affinity(lines.where("order_id = 'long'"), 1).count() == 1200 * 1199 // 2

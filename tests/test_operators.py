@@ -4,10 +4,13 @@ import datetime as dt
 import itertools
 import math
 import re
+from types import SimpleNamespace
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tillstar.operators import approx, baskets, ranking, staging
+from tillstar.operators.models import new_items
 from tillstar.operators.orders import current_orders, distinct_lines, resolve_channel
 from tillstar.plans import analytics, models
 from tillstar.sources.tables import Sources
@@ -180,3 +183,16 @@ def test_pairs_of_orders_with_the_same_many_products(spark):
     assert len(found) == 40 * 39 // 2
     assert {(r.pair_orders, r.a_orders, r.b_orders, r.lift) for r in found} == {(20, 20, 20, 20 * 21.0 / 400)}
     assert baskets.pair_affinity(lines.where("order_id = 'long'"), 1).count() == 1200 * 1199 // 2
+
+
+def test_new_items_are_the_best_ones_nobody_has_yet(spark):
+    # Made-up factors; the first user has all items but five.
+    rng = np.random.default_rng(3)
+    users, items = rng.normal(size=(70, 4)).astype("float32"), rng.normal(size=(300, 4)).astype("float32")
+    frame = [spark.createDataFrame([(n, row.tolist()) for n, row in enumerate(side)], "id int, features array<float>") for side in (users, items)]
+    has = {(0, i) for i in range(295)} | {(u, (7 * u + k) % 300) for u in range(1, 70) for k in range(3)}
+    ratings = spark.createDataFrame(sorted(has), "user int, item int")
+    found = new_items(SimpleNamespace(userFactors=frame[0], itemFactors=frame[1]), ratings, 10).collect()
+    scores = users @ items.T
+    expected = {(u, i) for u in range(70) for i in sorted((i for i in range(300) if (u, i) not in has), key=lambda i: -scores[u, i])[:10]}
+    assert len(found) == 69 * 10 + 5 and {(r.user, r.item) for r in found} == expected

@@ -7,6 +7,7 @@ import re
 from types import SimpleNamespace
 
 import numpy as np
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
 from tillstar.operators import approx, baskets, ranking, staging
@@ -196,3 +197,17 @@ def test_new_items_are_the_best_ones_nobody_has_yet(spark):
     scores = users @ items.T
     expected = {(u, i) for u in range(70) for i in sorted((i for i in range(300) if (u, i) not in has), key=lambda i: -scores[u, i])[:10]}
     assert len(found) == 69 * 10 + 5 and {(r.user, r.item) for r in found} == expected
+
+
+def test_frequent_sets_get_more_partitions_when_baskets_are_large(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(FPGrowth, "fit", lambda self, rows: seen.append(rows.rdd.getNumPartitions()))
+    lines = spark.range(200_000).selectExpr("cast(id % 50000 as string) AS order_id", "cast(id % 977 as string) AS product_id")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "32k")
+    try:
+        baskets.frequent_sets(lines)
+    finally:
+        spark.conf.set(size, before)
+    assert seen[0] > int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -11,8 +11,9 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
 from tillstar.operators import approx, baskets, ranking, staging
+from tillstar.operators.joins import likely_among
 from tillstar.operators.models import new_items
-from tillstar.operators.orders import current_orders, distinct_lines, resolve_channel
+from tillstar.operators.orders import current_orders, distinct_lines, in_range, likely_versions, order_versions, resolve_channel
 from tillstar.plans import analytics, models
 from tillstar.sources.tables import Sources
 
@@ -211,3 +212,22 @@ def test_frequent_sets_get_more_partitions_when_baskets_are_large(spark, monkeyp
     finally:
         spark.conf.set(size, before)
     assert seen[0] > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_filter_keeps_every_match_and_few_others(spark):
+    rows = spark.range(50_000).select(F.col("id").cast("string").alias("order_id"))
+    ids = rows.where("order_id % 10 = 3")
+    left = {int(r[0]) for r in likely_among(rows, ids, "order_id", 5_000).collect()}
+    assert {n for n in range(50_000) if n % 10 == 3} <= left
+    assert len(left) < 10_000
+
+
+def test_versions_of_a_range_are_found_without_a_shuffle_of_the_headers(spark):
+    day, other = dt.date(2024, 5, 1), dt.date(2024, 6, 1)
+    rows = [("moved", day, 1), ("moved", other, 2), ("stays", day, 1), ("later", other, 1), (None, day, 1)]
+    headers = spark.createDataFrame(rows, "order_id string, order_date date, updated_at int")
+    assert sorted(order_versions(headers, in_range(day, day)).collect()) == [rows[0], rows[1], rows[2]]
+    assert sorted(order_versions(headers, in_range(day, other)).collect()) == sorted(rows[:4])
+    assert [r.order_id for r in current_orders(headers, day, day).collect()] == ["stays"]
+    likely, _ = likely_versions(headers, in_range(day, day))
+    assert "hashpartitioning(order_id" not in likely._jdf.queryExecution().executedPlan().toString()

@@ -56,10 +56,10 @@ def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def day_headers(s: Sources, day: dt.date) -> DataFrame:
     """The header versions of the orders dated ``day``, checkpointed for the day's several folds."""
-    from tillstar.operators.orders import versions_in_range
+    from tillstar.operators.orders import in_range, order_versions
     from tillstar.session import checkpoint_dir
     checkpoint_dir(s.spark)
-    return versions_in_range(s.order_headers(), day, day).checkpoint(eager=True)
+    return order_versions(s.order_headers(), in_range(day, day))
 
 
 def merged_channel_dimension(s: Sources, day: dt.date, headers: DataFrame | None = None) -> DataFrame:

@@ -26,7 +26,7 @@ from tillstar import schemas
 from tillstar.functions.calendar import month_key, parse_day
 from tillstar.operators import dimensions, facts, staging
 from tillstar.operators.joins import bounded_broadcast
-from tillstar.operators.orders import current_orders, latest_versions
+from tillstar.operators.orders import current_orders, order_versions
 from tillstar.operators.quality import quarantine
 from tillstar.plans.common import CALENDAR_END, CALENDAR_START
 from tillstar.session import checkpoint_dir
@@ -177,23 +177,17 @@ def _replace_days(wh: Warehouse, table: str, rows: DataFrame, days: list[dt.date
     schemas.require_unique_keys(written, keys, table)
 
 
-def order_versions(headers: DataFrame, days: list[dt.date]) -> DataFrame:
-    """All versions of the orders that have some version dated on one of ``days``."""
-    return headers.join(headers.where(on_days("order_date", days)).select("order_id").distinct(), "order_id", "left_semi")
-
-
 def load_staging(sources: Sources, wh: Warehouse, days: list[dt.date], load_ts: dt.datetime | None = None,
                  headers: DataFrame | None = None) -> None:
     """Replace ``days`` of both staging tables.
 
-    Both fold the same order versions, so these are narrowed once and
-    checkpointed. The load is refused if one of its lines is also stored on a
+    Both fold the same order versions, so these are narrowed once. The load is refused if one of its lines is also stored on a
     day that stays as it is; that happens when an order moved and its old day is
     not among ``days``.
     """
     headers = sources.order_headers() if headers is None else headers
     checkpoint_dir(wh.spark)
-    headers = order_versions(headers, days).checkpoint(eager=True)
+    headers = order_versions(headers, on_days("order_date", days))
     start, end = min(days), max(days)
     lines = staging.sales_transactions(headers, sources.order_lines(), sources.products(), sources.channels(),
                                        start, end, load_ts).where(on_days("order_date", days))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators import approx, baskets, ranking, staging
 from tillstar.operators.joins import likely_among
-from tillstar.operators.models import new_items
+from tillstar.operators.models import new_items, order_features
 from tillstar.operators.orders import current_orders, distinct_lines, in_range, likely_versions, order_versions, resolve_channel
 from tillstar.plans import analytics, models
 from tillstar.sources.tables import Sources
@@ -141,6 +141,16 @@ def test_cancellation_scores_every_open_order(spark, sf001):
     assert 0.3 <= rows[0].holdout_auc <= 1.0
 
 
+def _plan(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def test_order_features_are_computed_once(spark, sf0001):
+    source = Sources(spark, sf0001)
+    orders = resolve_channel(current_orders(source.order_headers()), source.channels())
+    assert "Exchange" not in _plan(order_features(orders, source.order_lines()))
+
+
 def test_demand_forecast_beats_zero_on_held_out_weeks(spark, sf001):
     import datetime as dt
     from tillstar.operators import models as m

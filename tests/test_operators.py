@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators import approx, baskets, ranking, staging
 from tillstar.operators.joins import likely_among
-from tillstar.operators.models import new_items, order_features
+from tillstar.operators.models import demand_history, new_items, order_features
 from tillstar.operators.orders import current_orders, distinct_lines, in_range, likely_versions, order_versions, resolve_channel
 from tillstar.plans import analytics, models
 from tillstar.sources.tables import Sources
@@ -151,6 +151,12 @@ def test_order_features_are_computed_once(spark, sf0001):
     assert "Exchange" not in _plan(order_features(orders, source.order_lines()))
 
 
+def test_demand_history_is_computed_once(spark, sf0001):
+    source = Sources(spark, sf0001)
+    staged = staging.sales_transactions(source.order_headers(), source.order_lines(), source.products(), source.channels())
+    assert "Exchange" not in _plan(demand_history(staged))
+
+
 def test_demand_forecast_beats_zero_on_held_out_weeks(spark, sf001):
     import datetime as dt
     from tillstar.operators import models as m

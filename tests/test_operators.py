@@ -15,6 +15,7 @@ from tillstar.operators.joins import likely_among
 from tillstar.operators.models import demand_history, new_items, order_features
 from tillstar.operators.orders import current_orders, distinct_lines, in_range, likely_versions, order_versions, resolve_channel
 from tillstar.plans import analytics, models
+from tillstar.plans.staging import FEED_FROM, FEED_TO, lines_to_compare
 from tillstar.sources.tables import Sources
 
 
@@ -157,6 +158,13 @@ def test_demand_history_is_computed_once(spark, sf0001):
     assert "Exchange" not in _plan(demand_history(staged))
 
 
+def test_change_feed_compares_few_lines(spark, sf001):
+    source = Sources(spark, sf001)
+    some = lines_to_compare(source, FEED_FROM, FEED_TO)
+    assert some.count() < source.order_lines().count() / 2
+    assert "Exchange hashpartitioning(item_id" not in _plan(some)
+
+
 def test_demand_forecast_beats_zero_on_held_out_weeks(spark, sf001):
     import datetime as dt
     from tillstar.operators import models as m

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators import staging
+from tillstar.operators.joins import likely_among
 from tillstar.operators.orders import current_lines
 from tillstar.plans.common import (
     CURRENT_ORDERS_SQL,
@@ -39,12 +40,28 @@ FEED_FROM = dt.datetime(2025, 6, 30, 23, 59, 59)
 FEED_TO = dt.datetime(2025, 7, 31, 23, 59, 59)
 
 
-def _staged_at(s: Sources, time: dt.datetime | None) -> DataFrame:
-    """Staged lines from the headers and line versions written up to ``time`` (None: all)."""
+def lines_to_compare(s: Sources, since: dt.datetime, until: dt.datetime) -> DataFrame:
+    """The order lines that can be staged differently at the two times, and few others; some come twice.
+
+    These are the lines of orders with a header version written in between, and all
+    lines with later versions. Others are dropped before any shuffle.
+    """
+    first, last = sorted((since, until))
+    orders = s.order_headers().where((F.col("updated_at") > F.lit(first)) & (F.col("updated_at") <= F.lit(last))).select("order_id")
+    lines, changes = s.order_lines(), s.order_line_changes()
+    return likely_among(lines, orders, "order_id", orders.count()).unionByName(
+        likely_among(lines, changes, "item_id", changes.count()))
+
+
+def _staged_at(s: Sources, time: dt.datetime | None, lines: DataFrame | None = None) -> DataFrame:
+    """Staged lines from the headers and line versions written up to ``time`` (None: all).
+
+    ``lines`` stand in for all order lines.
+    """
     headers, changes = s.order_headers(), s.order_line_changes()
     if time is not None:
         headers, changes = (df.where(F.col("updated_at") <= F.lit(time)) for df in (headers, changes))
-    return staging.sales_transactions(headers, current_lines(s.order_lines(), changes), s.products(), s.channels(),
+    return staging.sales_transactions(headers, current_lines(s.order_lines() if lines is None else lines, changes), s.products(), s.channels(),
                                       load_ts=DEFAULT_LOAD_TS).select(*LINE_COLUMNS)
 
 
@@ -57,7 +74,8 @@ def sales_change_feed(spark: SparkSession, source_dir: str, since: dt.datetime =
                       until: dt.datetime = FEED_TO) -> DataFrame:
     """Staged lines added, changed or removed between two times, for consumers that keep a copy."""
     s = Sources(spark, source_dir)
-    changes = staging.changed_rows(_staged_at(s, since), _staged_at(s, until), ("order_id", "order_item_id"))
+    lines = lines_to_compare(s, since, until)
+    changes = staging.changed_rows(_staged_at(s, since, lines), _staged_at(s, until, lines), ("order_id", "order_item_id"))
     return changes.select("change", *LINE_COLUMNS)
 
 

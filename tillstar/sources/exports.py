@@ -3,7 +3,8 @@
 An export folder holds ``<table>.csv`` for each table, a file or a folder of files:
 UTF-8, a header line, commas, quotes doubled inside quoted values. An empty field is
 NULL, a quoted empty one is empty text. Values may hold line breaks, so one task reads
-a file from start to end; large tables should come as several files.
+a file from start to end; large tables should come as several files. Files may be
+compressed (``.csv.gz``).
 """
 
 from __future__ import annotations
@@ -98,5 +99,5 @@ def import_exports(spark: SparkSession, export_dir: str, target_dir: str,
         parts = [_read(spark, paths, line_end, names, schemas.SOURCES[name])
                  for (line_end, names), paths in files.items()]
         (reduce(DataFrame.unionAll, parts).withColumn("_damaged", F.col("_record").isNotNull())
-         .write.partitionBy("_damaged").parquet(f"{target_dir}/{name}"))
+         .write.option("compression", "zstd").partitionBy("_damaged").parquet(f"{target_dir}/{name}"))
     return imported

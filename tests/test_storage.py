@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillstar import schemas
-from tillstar.operators import dimensions
+from tillstar.operators import dimensions, staging
 from tillstar.operators.orders import current_orders
 from tillstar.plans.common import DEFAULT_LOAD_TS
 from tillstar.plans.retention import erase_expired_customers, expired_customers, load_current_orders
@@ -260,3 +260,11 @@ def test_rewind_then_rerun_gives_the_first_result(spark, sf0001):
     mid = dt.date(2024, 7, 1)
     rerun = dimensions.scd2_history(dimensions.rewind(full, mid), daily, mid, end)
     assert _rows(full) == _rows(rerun)
+
+
+def test_staged_amounts_are_not_shuffled_to_their_days(spark):
+    headers, lines, products, channels = (spark.createDataFrame([], s) for s in (
+        schemas.ORDER_HEADERS, schemas.ORDER_LINES, schemas.PRODUCTS, schemas.CHANNELS))
+    rows = staging.sales_transactions(headers, lines, products, channels, by_day=True)
+    above, below = rows._jdf.queryExecution().analyzed().toString().split("RebalancePartitions", 1)
+    assert "profit_amount" in above and "profit_amount" not in below

@@ -167,11 +167,15 @@ def without_erased(wh: Warehouse, rows: DataFrame) -> DataFrame:
 # ---- the individual loads, each into a draft -------------------------------------------
 
 def _replace_days(wh: Warehouse, table: str, rows: DataFrame, days: list[dt.date], keys: tuple[str, ...],
-                  sort_by: tuple[str, ...], month: bool = False) -> None:
-    """Put ``rows`` in place of the given days of ``table``; refuse repeated or NULL keys."""
+                  sort_by: tuple[str, ...], month: bool = False, placed: bool = False) -> None:
+    """Put ``rows`` in place of the given days of ``table``; refuse repeated or NULL keys.
+
+    Rows are dealt out by day first, unless they are ``placed`` that way.
+    """
     wanted = {str(d) for d in days}
     parts = ("order_month", "order_date") if month else ("order_date",)
-    wh.store.write(wh.pinned, table, rows, parts, sort_by, replaced=lambda values: values["order_date"] in wanted)
+    wh.store.write(wh.pinned, table, rows, parts, sort_by, replaced=lambda values: values["order_date"] in wanted,
+                   placed=placed)
     written = {"stg_sales_transactions": wh.sales_transactions, "stg_channel_performance": wh.channel_performance,
                "fact_sales": wh.fact_sales}[table](days)
     schemas.require_unique_keys(written, keys, table)
@@ -189,10 +193,12 @@ def load_staging(sources: Sources, wh: Warehouse, days: list[dt.date], load_ts:
     checkpoint_dir(wh.spark)
     headers = order_versions(headers, on_days("order_date", days))
     start, end = min(days), max(days)
+    # Leaving out erased customers can deal the rows out anew.
+    placed = "erased_customers" not in wh.version.tables
     lines = staging.sales_transactions(headers, sources.order_lines(), sources.products(), sources.channels(),
-                                       start, end, load_ts).where(on_days("order_date", days))
+                                       start, end, load_ts, by_day=placed).where(on_days("order_date", days))
     _replace_days(wh, "stg_sales_transactions", without_erased(wh, lines), days, schemas.KEYS["stg_sales_transactions"],
-                  ("order_id", "order_item_id"))
+                  ("order_id", "order_item_id"), placed=placed)
     performance = staging.channel_performance(headers, sources.channels(), start, end, load_ts)
     _replace_days(wh, "stg_channel_performance", performance.where(on_days("order_date", days)), days,
                   schemas.KEYS["stg_channel_performance"], ("channel_id",))
